@@ -93,11 +93,13 @@ def archive_ticket_token_matches(projects: DataFrame, spaces: DataFrame, issue_d
     ``archive`` unless every word of the candidate is that common.
     """
     candidates = archive_candidates(projects, spaces).withColumn("want_tokens", word_tokens(F.col("wanted_summary")))
-    tickets = open_archive_tickets(issue_docs).withColumn("tokens", word_tokens(F.col("summary")))
     # Every wanted summary holds 'archive' and 'project' or 'space'; tickets without them cannot match.
-    tickets = tickets.where(
-        F.array_contains("tokens", "archive")
-        & (F.array_contains("tokens", "project") | F.array_contains("tokens", "space"))
+    words = word_tokens(F.col("summary"))
+    wordy = F.array_contains(words, "archive") & (
+        F.array_contains(words, "project") | F.array_contains(words, "space")
+    )
+    tickets = open_issues(issue_docs, [], wordy).select(
+        "issue_id", "key", squash_space(F.col("summary")).alias("norm"), words.alias("tokens")
     )
     ticket_words = tickets.select("issue_id", "key", "norm", "tokens", F.explode("tokens").alias("token"))
     freq = ticket_words.groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
