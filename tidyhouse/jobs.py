@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyhouse.plans import archival, lifecycle, spaces, tickets
+from tidyhouse.plans import archival, licenses, lifecycle, spaces, tickets
 from tidyhouse.settings import RunSettings
 from tidyhouse.sources.exports import Exports
 
@@ -157,3 +157,69 @@ def space_archival_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_space_archival_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     x, s = context(spark, tables_dir)
     return archival.orphan_space_archival_actions(orphaned_spaces(spark, tables_dir), x.issue_docs, s)
+
+
+# Licenses and directory accounts.
+
+
+def inactive_licensed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return licenses.inactive_licensed_users(
+        x.accounts, x.memberships, x.user_groups, s.as_of, s.directory_id, s.login_idle_days, s.license_prefix
+    )
+
+
+def license_revocation_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, s = context(spark, tables_dir)
+    return licenses.license_revocation_actions(inactive_licensed_users(spark, tables_dir), s.max_groups)
+
+
+def revocation_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, s = context(spark, tables_dir)
+    inactive = inactive_licensed_users(spark, tables_dir)
+    actions = licenses.license_revocation_actions(inactive, s.max_groups)
+    return licenses.revocation_digest(actions, inactive, s.revocation_heading, s.digest_max_lines)
+
+
+def last_login_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return licenses.last_login_per_account(x.accounts, s.as_of)
+
+
+def user_license_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return licenses.user_license_groups(x.accounts, x.memberships, x.user_groups, s.license_prefix)
+
+
+def seat_counts_from_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return licenses.seat_counts_from_accounts(x.accounts, x.memberships, x.user_groups, s.license_prefix)
+
+
+def seat_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return licenses.seat_utilization(x.accounts, x.memberships, x.user_groups, s.as_of, s.login_idle_days, s.license_prefix)
+
+
+def seats_after_revocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return licenses.seats_after_revocation(
+        x.accounts, x.memberships, x.user_groups, s.as_of, s.login_idle_days, s.license_prefix
+    )
+
+
+def departed_user_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return licenses.departed_user_holdings(
+        x.accounts, x.tracker_projects, x.wiki_spaces, x.space_permissions, x.user_mapping, x.memberships, s.license_prefix
+    )
+
+
+def duplicate_directory_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, _ = context(spark, tables_dir)
+    return licenses.duplicate_directory_accounts(x.accounts)
+
+
+def account_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, _ = context(spark, tables_dir)
+    return licenses.account_problems(x.accounts)
