@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyhouse.plans import archival, licenses, lifecycle, spaces, tickets
+from tidyhouse.plans import archival, issues, licenses, lifecycle, spaces, tickets
 from tidyhouse.settings import RunSettings
 from tidyhouse.sources.exports import Exports
 
@@ -223,3 +223,53 @@ def duplicate_directory_accounts(spark: SparkSession, tables_dir: str) -> DataFr
 def account_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     x, _ = context(spark, tables_dir)
     return licenses.account_problems(x.accounts)
+
+
+# Issue documents.
+
+
+def field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, _ = context(spark, tables_dir)
+    return issues.field_changes(x.issue_docs)
+
+
+def changed_from_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return issues.changed_from_matches(x.issue_docs, s.backfill_field, s.backfill_from_value)
+
+
+def field_backfill_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return issues.field_backfill_actions(
+        x.issue_docs, s.backfill_target_field, s.backfill_field, s.backfill_from_value, s.backfill_value
+    )
+
+
+def issue_clone_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return issues.issue_clone_actions(x.issue_docs, s.clone_project_key, s.clone_copy_field)
+
+
+def worklog_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return issues.worklog_report(x.issue_docs, s.report_project, s.report_sprints)
+
+
+def worklog_time_per_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return issues.worklog_time_per_author(x.issue_docs, s.report_project, s.report_sprints, s.hours_per_day, s.days_per_week)
+
+
+def issue_field_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return issues.issue_field_as_of(x.issue_docs, s.field_as_of_field, s.field_as_of_at)
+
+
+def issue_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, _ = context(spark, tables_dir)
+    return issues.issue_current_state(x.issue_docs)
+
+
+def issue_export_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, _ = context(spark, tables_dir)
+    return issues.issue_export_problems(x.issue_docs, x.tracker_projects)
