@@ -62,7 +62,7 @@ def day_month_year(text: Column) -> Column:
     words = F.split(text, " ")
     head = F.concat_ws(" ", F.slice(words, 1, 3))
     ok = (F.size(words) >= 3) & head.rlike(r"^[0-9]{1,2} [A-Za-z]+ [0-9]{4}$")
-    return F.when(ok, F.try_to_date(head, F.lit("d MMMM yyyy")))
+    return F.when(ok, F.try_to_date(head, "d MMMM yyyy"))
 
 
 def month_day_short_year(text: Column) -> Column:
@@ -73,7 +73,7 @@ def month_day_short_year(text: Column) -> Column:
     iso = F.format_string(
         "%04d-%s-%s", year, F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 2)
     )
-    return F.when(text.rlike(pattern), F.try_to_date(iso, F.lit("yyyy-M-d")))
+    return F.when(text.rlike(pattern), F.try_to_date(iso, "yyyy-M-d"))
 
 
 def duration_seconds(text: Column, hours_per_day: int, days_per_week: int) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyhouse.plans import archival, issues, licenses, lifecycle, spaces, tickets
+from tidyhouse.plans import archival, issues, licenses, lifecycle, spaces, tickets, usage
 from tidyhouse.settings import RunSettings
 from tidyhouse.sources.exports import Exports
 
@@ -273,3 +273,59 @@ def issue_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def issue_export_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     x, _ = context(spark, tables_dir)
     return issues.issue_export_problems(x.issue_docs, x.tracker_projects)
+
+
+# Seat counts and license expiry.
+
+
+def license_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, _ = context(spark, tables_dir)
+    return usage.license_usage(x.snapshots)
+
+
+def usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return usage.usage_summary(usage.license_usage(x.snapshots), s.as_of)
+
+
+def license_count_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.license_count_notices(usage_summary(spark, tables_dir))
+
+
+def license_expiry_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, _ = context(spark, tables_dir)
+    return usage.license_expiry_days(x.snapshots)
+
+
+def license_expiry_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return usage.license_expiry_summary(usage.license_expiry_days(x.snapshots), s.as_of)
+
+
+def expiry_chat_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, s = context(spark, tables_dir)
+    return usage.expiry_chat_alerts(
+        license_expiry_summary(spark, tables_dir), s.chat_expiry_template, s.milestones, s.alert_within
+    )
+
+
+def expiry_email_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, s = context(spark, tables_dir)
+    return usage.expiry_email_alerts(
+        license_expiry_summary(spark, tables_dir),
+        s.email_expiry_template,
+        s.email_subject,
+        s.email_recipients,
+        s.milestones,
+        s.alert_within,
+    )
+
+
+def snapshot_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, _ = context(spark, tables_dir)
+    return usage.snapshot_problems(x.snapshots)
+
+
+def seat_history_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, _ = context(spark, tables_dir)
+    return usage.seat_history_daily(usage.license_usage(x.snapshots))
