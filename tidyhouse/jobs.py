@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyhouse.plans import archival, issues, licenses, lifecycle, spaces, tickets, usage
+from tidyhouse.plans import archival, chat, issues, licenses, lifecycle, spaces, tickets, usage
 from tidyhouse.settings import RunSettings
 from tidyhouse.sources.exports import Exports
 
@@ -329,3 +329,54 @@ def snapshot_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seat_history_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     x, _ = context(spark, tables_dir)
     return usage.seat_history_daily(usage.license_usage(x.snapshots))
+
+
+# Chat bot.
+
+
+def chat_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, _ = context(spark, tables_dir)
+    return chat.chat_event_dedup(x.chat_events)
+
+
+def direct_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return chat.direct_mentions(x.chat_events, s.bot_id)
+
+
+def routed_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return chat.routed_commands(chat.direct_mentions(x.chat_events, s.bot_id), s.routes)
+
+
+def chat_command_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies to the whole landed event log in one batch run."""
+    x, s = context(spark, tables_dir)
+    return chat.chat_command_replies(x.chat_events, x.snapshots, s)
+
+
+def chat_command_replies_first_per_poll(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return chat.chat_command_replies_first_per_poll(x.chat_events, x.snapshots, s)
+
+
+def slash_license_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return chat.slash_license_replies(x.chat_events, x.snapshots, s)
+
+
+def chat_command_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    replies = chat.chat_command_replies(x.chat_events, x.snapshots, s)
+    times = chat.distinct_events(x.chat_events, ["event_ts"])
+    return chat.chat_command_volume(replies.join(times, "event_id"))
+
+
+def late_chat_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return chat.late_chat_events(x.chat_events, s.late_threshold_seconds)
+
+
+def ignored_bot_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, s = context(spark, tables_dir)
+    return chat.ignored_bot_mentions(x.chat_events, s.bot_id)
