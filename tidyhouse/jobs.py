@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyhouse.plans import archival, chat, issues, licenses, lifecycle, spaces, tickets, usage
+from tidyhouse.session import fresh_path
 from tidyhouse.settings import RunSettings
 from tidyhouse.sources.exports import Exports
+from tidyhouse.streaming import chat_replies, latest_usage
 
 
 def context(spark: SparkSession, tables_dir: str) -> tuple[Exports, RunSettings]:
@@ -349,12 +351,34 @@ def routed_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chat.routed_commands(chat.direct_mentions(x.chat_events, s.bot_id), s.routes)
 
 
-def chat_command_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def chat_command_replies_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replies to the whole landed event log in one batch run."""
     x, s = context(spark, tables_dir)
     return chat.chat_command_replies(x.chat_events, x.snapshots, s)
 
 
+def chat_command_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies produced by the streaming job over the landed event log (run until caught up)."""
+    _, s = context(spark, tables_dir)
+    base = fresh_path(spark, "chat-replies")
+    return chat_replies.run_chat_replies(
+        spark,
+        tables_dir,
+        "chat_events.parquet",
+        lambda: Exports(spark, tables_dir).snapshots,
+        f"{base}/messages",
+        f"{base}/checkpoint",
+        s,
+    )
+
+
+def latest_usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest-usage table kept by the streaming job over landed service responses."""
+    context(spark, tables_dir)
+    base = fresh_path(spark, "latest-usage")
+    return latest_usage.run_latest_usage(spark, tables_dir, "snapshots.parquet", f"{base}/table", f"{base}/checkpoint")
+
+
 def chat_command_replies_first_per_poll(spark: SparkSession, tables_dir: str) -> DataFrame:
     x, s = context(spark, tables_dir)
     return chat.chat_command_replies_first_per_poll(x.chat_events, x.snapshots, s)

@@ -1,0 +1 @@
+"""Structured Streaming jobs: chat replies and the latest-usage table."""
