@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyhouse.plans import archival, chat, issues, licenses, lifecycle, spaces, tickets, usage
+from tidyhouse.plans import archival, chat, housekeeping, issues, licenses, lifecycle, spaces, tickets, usage
 from tidyhouse.session import fresh_path
 from tidyhouse.settings import RunSettings
+from tidyhouse.sources import typed
 from tidyhouse.sources.exports import Exports
 from tidyhouse.streaming import chat_replies, latest_usage
 
@@ -404,3 +405,76 @@ def late_chat_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ignored_bot_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     x, s = context(spark, tables_dir)
     return chat.ignored_bot_mentions(x.chat_events, s.bot_id)
+
+
+# A whole housekeeping run.
+
+
+def project_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x, _ = context(spark, tables_dir)
+    creations = lifecycle.project_creation_records(x.tracker_projects, x.audit_log)
+    matches = tickets.archive_ticket_matches(x.tracker_projects, x.wiki_spaces, x.issue_docs)
+    return housekeeping.project_lifecycle(x.tracker_projects, creations, x.issue_docs, matches)
+
+
+def housekeeping_action_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every planner of one run, for one cutoff, in one action table."""
+    _, s = context(spark, tables_dir)
+    return housekeeping.action_log(
+        s.run_id,
+        stale_project_archival_actions(spark, tables_dir),
+        empty_project_archival_actions(spark, tables_dir),
+        space_archival_actions(spark, tables_dir),
+        orphan_space_archival_actions(spark, tables_dir),
+        license_revocation_actions(spark, tables_dir),
+        field_backfill_actions(spark, tables_dir),
+    )
+
+
+def housekeeping_message_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every chat and email message of one run in one outbox table."""
+    _, s = context(spark, tables_dir)
+    return housekeeping.message_outbox(
+        s.run_id,
+        revocation_digest(spark, tables_dir),
+        license_count_notices(spark, tables_dir),
+        expiry_chat_alerts(spark, tables_dir),
+        expiry_email_alerts(spark, tables_dir),
+    )
+
+
+def housekeeping_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, s = context(spark, tables_dir)
+    counted = {
+        "stale_projects": stale_projects(spark, tables_dir),
+        "empty_projects": empty_projects(spark, tables_dir),
+        "stale_spaces": stale_spaces(spark, tables_dir),
+        "orphaned_spaces": orphaned_spaces(spark, tables_dir),
+        "fully_orphaned_spaces": fully_orphaned_spaces(spark, tables_dir),
+        "inactive_licensed_users": inactive_licensed_users(spark, tables_dir),
+        "revocations": license_revocation_actions(spark, tables_dir),
+        "expiry_alerts": expiry_chat_alerts(spark, tables_dir),
+    }
+    planned = [
+        stale_project_archival_actions(spark, tables_dir),
+        empty_project_archival_actions(spark, tables_dir),
+        space_archival_actions(spark, tables_dir),
+        orphan_space_archival_actions(spark, tables_dir),
+    ]
+    return housekeeping.overview(counted, planned, s.reminder_text)
+
+
+def person_pending_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    context(spark, tables_dir)
+    return housekeeping.person_pending_items(
+        stale_projects(spark, tables_dir),
+        empty_projects(spark, tables_dir),
+        stale_spaces(spark, tables_dir),
+        license_revocation_actions(spark, tables_dir),
+    )
+
+
+def typed_exports_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write typed copies of every export to a fresh folder below the shared checkpoint folder."""
+    context(spark, tables_dir)
+    return typed.load_typed_exports(spark, tables_dir, fresh_path(spark, "typed-exports"))
