@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyhouse.functions.text import form_encode, reminder_text, squash_space
+from tidyhouse.operators.digest import digest
 from tidyhouse.plans.tickets import (
     PROJECT_SUFFIX,
     SPACE_SUFFIX,
@@ -128,3 +129,34 @@ def orphan_space_archival_actions(orphans: DataFrame, issue_docs: DataFrame, s:
         url.alias("url"),
         F.concat(F.lit(s.space_ticket_detail + " "), F.col("spacename"), F.lit(" "), url).alias("description"),
     )
+
+
+ARCHIVAL_PIPELINES = ("stale_projects", "empty_projects", "stale_spaces", "orphaned_spaces")
+
+
+def archival_digests(action_log: DataFrame, receipts: DataFrame, s: RunSettings) -> DataFrame:
+    """Chat digests of the archive tickets created by a run, ``digest_max_lines`` tickets per message.
+
+    ``action_log`` is the run's action table (``pipeline, target, seq, action,
+    action_id, payload``); ``receipts`` pairs the ``action_id`` of each applied
+    ``create_ticket`` with the ``created_key`` the tracker gave the ticket. Only
+    tickets that were really created reach a digest.
+    """
+    created = action_log.where(
+        (F.col("action") == "create_ticket") & F.col("pipeline").isin(*ARCHIVAL_PIPELINES)
+    ).join(receipts.select("action_id", "created_key"), "action_id")
+    head, _, tail = s.ticket_url_template.partition("{key}")
+    line = F.concat(
+        F.get_json_object("payload", "$.text"), F.lit(" - " + head), F.col("created_key"), F.lit(tail)
+    )
+    out = None
+    for pipeline in ARCHIVAL_PIPELINES:
+        part = digest(
+            created.where(F.col("pipeline") == pipeline),
+            line,
+            ["target", "action_id"],
+            f"New archive tickets ({pipeline.replace('_', ' ')}):",
+            s.digest_max_lines,
+        ).select(F.lit(pipeline).alias("pipeline"), "chunk", "lines", "text")
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -212,3 +212,28 @@ def issue_export_problems(issue_docs: DataFrame, projects: DataFrame) -> DataFra
     ]
     problems = F.filter(F.array(*[F.when(c, F.lit(name)) for c, name in checks]), lambda p: p.isNotNull())
     return v.select("issue_id", "exported_at", F.explode(problems).alias("problem"))
+
+
+def clone_action_ids(clone_actions: DataFrame, run_id: str) -> DataFrame:
+    """Clone actions with the ``action_id`` under which an applier records their receipts."""
+    run = F.lit(run_id)
+    ident = F.sha2(F.to_json(F.array(run, F.lit("clones"), F.col("source_key"), F.lit("1"))), 256)
+    return clone_actions.withColumn("action_id", ident)
+
+
+def issue_clone_links(clone_actions: DataFrame, receipts: DataFrame) -> DataFrame:
+    """One ``link_issues`` action per copy whose creation is confirmed: new issue inward, source outward.
+
+    ``clone_actions`` carry ``action_id`` (see ``clone_action_ids``); ``receipts``
+    pair it with the ``created_key``. Copies not yet created get no link.
+    """
+    done = clone_actions.join(receipts.select("action_id", "created_key"), "action_id")
+    return done.select(
+        "action_id",
+        F.col("source_key"),
+        F.col("created_key"),
+        F.lit("link_issues").alias("action"),
+        F.col("link_type"),
+        F.col("created_key").alias("inward_key"),
+        F.col("source_key").alias("outward_key"),
+    )
