@@ -26,7 +26,8 @@ def latest_versions(
     rows = df.select(*cols)
     if where is not None:
         rows = rows.where(where)
-    return rows.join(newest, [key, order], "left_semi").dropDuplicates([key, order])
+    # Copies are identical rows, so a plain distinct removes them as a hash aggregate.
+    return rows.join(newest, [key, order], "left_semi").distinct()
 
 
 def version_counts(df: DataFrame, key: str = "issue_id", order: str = "exported_at") -> DataFrame:

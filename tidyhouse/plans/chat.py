@@ -23,8 +23,12 @@ FACT_COLUMNS = [c for c, _ in SUMMARY_PRODUCTS] + ["codehost_expiry", "tracker_e
 
 
 def distinct_events(events: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per ``event_id``; copies of an event are identical."""
-    return events.select("event_id", *[c for c in columns if c != "event_id"]).dropDuplicates(["event_id"])
+    """One row per ``event_id``.
+
+    Copies of an event are identical, so a plain ``distinct`` of the projected
+    columns removes them; it runs as a hash aggregate with map-side combining.
+    """
+    return events.select("event_id", *[c for c in columns if c != "event_id"]).distinct()
 
 
 def chat_event_dedup(events: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def direct_mentions(events: DataFrame, bot_id: str, extra: tuple[str, ...] = ())
         "event_id", "instance", "poll_id", "channel", *extra,
         strip_space(F.regexp_extract(text, MENTION, 2)).alias("command"),
     )
-    return rows.dropDuplicates(["event_id"])
+    return rows.distinct()
 
 
 def route(command: Column, routes) -> Column:
@@ -89,7 +93,7 @@ def usage_facts(snapshots: DataFrame) -> DataFrame:
 
 def values_as_of_event(requests: DataFrame, snapshots: DataFrame, bucket_seconds: int) -> DataFrame:
     """Each request with the seat counts and expiries known for its instance at its ``event_ts``."""
-    facts = usage_facts(snapshots.join(requests.select("instance").distinct(), "instance", "left_semi"))
+    facts = usage_facts(snapshots)
     return asof_latest(requests, facts, "instance", "event_ts", "captured_at", "snapshot_id", FACT_COLUMNS, bucket_seconds)
 
 
@@ -182,4 +186,4 @@ def ignored_bot_mentions(events: DataFrame, bot_id: str) -> DataFrame:
         .when(command == "", "empty_command")
     )
     rows = cands.select("event_id", "instance", "channel", reason.alias("reason")).where(F.col("reason").isNotNull())
-    return rows.dropDuplicates(["event_id"])
+    return rows.distinct()
