@@ -81,7 +81,7 @@ def license_revocation_actions(inactive: DataFrame, max_groups: int | None = Non
     pairs = inactive.select("user_name", F.explode("group_names").alias("group_name")).distinct()
     if max_groups is not None:
         rank = F.dense_rank().over(Window.partitionBy("user_name").orderBy("group_name"))
-        pairs = pairs.where(rank <= max_groups)
+        pairs = pairs.withColumn("_rank", rank).where(F.col("_rank") <= max_groups).drop("_rank")
     return pairs.withColumn("action", F.lit("remove_membership"))
 
 
