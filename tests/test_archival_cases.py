@@ -18,7 +18,7 @@ def reminder(lead):
 def ladder(spark, projects, ticket_rows):
     p = table(spark, "tracker_projects", projects)
     docs = table(spark, "issue_docs", ticket_rows)
-    rows = archival.project_archival_actions(p, docs, S).collect()
+    rows = archival.project_archival_actions(p, tickets.planner_tickets(docs), S).collect()
     out = {}
     for r in sorted(rows, key=lambda r: (r.target, r.seq)):
         out.setdefault(r.target, []).append(r.action)
@@ -60,7 +60,8 @@ def test_five_applied_runs_archive_an_idle_project(spark):
         p = table(spark, "tracker_projects", [project])
         docs = table(spark, "issue_docs", issues)
         stale = lifecycle.stale_projects(p, docs, AS_OF, 90)
-        rows = sorted(archival.project_archival_actions(stale, docs, S).collect(), key=lambda r: r.seq)
+        planned = archival.project_archival_actions(stale, tickets.planner_tickets(docs), S)
+        rows = sorted(planned.collect(), key=lambda r: r.seq)
         history.append([r.action for r in rows])
         for r in rows:
             if r.action == "create_ticket":
@@ -109,7 +110,7 @@ def test_space_actions_and_url_encoding(spark):
         "space_id bigint, spacekey string, spacename string, usernames array<string>",
     )
     docs = table(spark, "issue_docs", [issue(1, 2, summary="Has ticket Space Archive")])
-    rows = {r.target: r for r in archival.space_archival_actions(stale, docs, S).collect()}
+    rows = {r.target: r for r in archival.space_archival_actions(stale, tickets.planner_tickets(docs), S).collect()}
     assert rows["K1"].action == "create_ticket" and rows["K1"].assignee == "ann"
     assert rows["K1"].url.endswith("/K1/a+b%2A%7E%C3%A9") and rows["K1"].cc == ["ann", "bo"]
     assert rows["K2"].action == "add_comment" and rows["K2"].text == reminder("cy")
@@ -123,6 +124,6 @@ def test_orphans_skip_only_spaces_with_tickets(spark):
         "space_id bigint, spacekey string, spacename string, usernames array<string>",
     )
     docs = table(spark, "issue_docs", [issue(1, 2, summary="First Space Archive")])
-    rows = archival.orphan_space_archival_actions(orphans, docs, S).collect()
+    rows = archival.orphan_space_archival_actions(orphans, tickets.planner_tickets(docs), S).collect()
     assert sorted(r.target for r in rows) == ["B", "C"]
     assert {r.assignee for r in rows} == {S.orphan_assignee}

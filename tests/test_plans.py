@@ -1,5 +1,7 @@
 """Every batch job plans without Python UDFs, Cartesian products or nested-loop joins."""
 
+import inspect
+
 import pytest
 
 from tidyhouse import jobs
@@ -8,8 +10,8 @@ SIDE_EFFECTS = {"chat_command_replies", "latest_usage_stream", "typed_exports_lo
 JOBS = sorted(
     name
     for name, f in vars(jobs).items()
-    if callable(f) and getattr(f, "__module__", "") == jobs.__name__ and not name.startswith("_")
-    and name not in SIDE_EFFECTS | {"context"}
+    if inspect.isfunction(f) and f.__module__ == jobs.__name__ and not name.startswith("_")
+    and name not in SIDE_EFFECTS
 )
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
 

@@ -2,12 +2,19 @@
 
 Each job reads the exports it needs with their declared schemas, takes its
 parameters from ``RunSettings.from_conf(spark)`` and returns a lazy
-DataFrame; nothing is collected to the driver. ``tidyhouse.cli`` runs a job
-and writes its result with the job's sink.
+DataFrame; nothing is collected to the driver. ``python -m tidyhouse`` runs a
+job and writes its result with the job's sink.
+
+A ``Site`` builds every intermediate result once. Jobs that combine several
+others (the action log, the overview) therefore hand the very same
+DataFrames to each branch, and Spark plans the shared scans and shuffles once
+for the whole query instead of once per branch.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,79 +26,193 @@ from tidyhouse.sources.exports import Exports
 from tidyhouse.streaming import chat_replies, latest_usage
 
 
-def context(spark: SparkSession, tables_dir: str) -> tuple[Exports, RunSettings]:
-    """Exports of ``tables_dir`` and the run settings; jobs compute dates in UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return Exports(spark, tables_dir), RunSettings.from_conf(spark)
+class Site:
+    """The exports of one site and the run settings, with each intermediate built once."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        self.spark = spark
+        self.tables_dir = tables_dir
+        self.x = Exports(spark, tables_dir)
+        self.s = RunSettings.from_conf(spark)
+
+    # Projects and spaces.
+
+    @cached_property
+    def stale_projects(self) -> DataFrame:
+        return lifecycle.stale_projects(self.x.tracker_projects, self.x.issue_docs, self.s.as_of, self.s.project_idle_days)
+
+    @cached_property
+    def empty_projects(self) -> DataFrame:
+        x = self.x
+        return lifecycle.empty_projects(x.tracker_projects, x.audit_log, x.issue_docs, self.s.as_of, self.s.project_idle_days)
+
+    @cached_property
+    def admins(self) -> DataFrame:
+        return spaces.admin_accounts(self.x.space_permissions, self.x.user_mapping, self.x.accounts)
+
+    @cached_property
+    def idle_spaces(self) -> DataFrame:
+        return spaces.idle_spaces(self.x.wiki_spaces, self.x.space_content, self.s.as_of, self.s.space_idle_days)
+
+    @cached_property
+    def stale_spaces(self) -> DataFrame:
+        return spaces.spaces_with_admins(self.idle_spaces, self.admins, "T")
+
+    @cached_property
+    def orphaned_spaces(self) -> DataFrame:
+        return spaces.spaces_with_admins(self.idle_spaces, self.admins, "F")
+
+    @cached_property
+    def fully_orphaned_spaces(self) -> DataFrame:
+        return spaces.without_active_admin(self.orphaned_spaces, self.admins)
+
+    # Archive tickets and planners.
+
+    @cached_property
+    def planner_tickets(self) -> DataFrame:
+        return tickets.planner_tickets(self.x.issue_docs)
+
+    @cached_property
+    def stale_project_actions(self) -> DataFrame:
+        return archival.project_archival_actions(self.stale_projects, self.planner_tickets, self.s)
+
+    @cached_property
+    def empty_project_actions(self) -> DataFrame:
+        return archival.project_archival_actions(self.empty_projects, self.planner_tickets, self.s)
+
+    @cached_property
+    def space_actions(self) -> DataFrame:
+        return archival.space_archival_actions(self.stale_spaces, self.planner_tickets, self.s)
+
+    @cached_property
+    def orphan_actions(self) -> DataFrame:
+        return archival.orphan_space_archival_actions(self.orphaned_spaces, self.planner_tickets, self.s)
+
+    # Licenses.
+
+    @cached_property
+    def inactive_licensed_users(self) -> DataFrame:
+        x, s = self.x, self.s
+        return licenses.inactive_licensed_users(
+            x.accounts, x.memberships, x.user_groups, s.as_of, s.directory_id, s.login_idle_days, s.license_prefix
+        )
+
+    @cached_property
+    def revocations(self) -> DataFrame:
+        return licenses.license_revocation_actions(self.inactive_licensed_users, self.s.max_groups)
+
+    @cached_property
+    def revocation_digest(self) -> DataFrame:
+        s = self.s
+        return licenses.revocation_digest(self.revocations, self.inactive_licensed_users, s.revocation_heading, s.digest_max_lines)
+
+    # Issues.
+
+    @cached_property
+    def backfill(self) -> DataFrame:
+        s = self.s
+        return issues.field_backfill_actions(
+            self.x.issue_docs, s.backfill_target_field, s.backfill_field, s.backfill_from_value, s.backfill_value
+        )
+
+    # Seats and expiry.
+
+    @cached_property
+    def license_usage(self) -> DataFrame:
+        return usage.license_usage(self.x.snapshots)
+
+    @cached_property
+    def usage_summary(self) -> DataFrame:
+        return usage.usage_summary(self.license_usage, self.s.as_of)
+
+    @cached_property
+    def expiry_days(self) -> DataFrame:
+        return usage.license_expiry_days(self.x.snapshots)
+
+    @cached_property
+    def expiry_summary(self) -> DataFrame:
+        return usage.license_expiry_summary(self.expiry_days, self.s.as_of)
+
+    @cached_property
+    def expiry_chat_alerts(self) -> DataFrame:
+        s = self.s
+        return usage.expiry_chat_alerts(self.expiry_summary, s.chat_expiry_template, s.milestones, s.alert_within)
+
+    @cached_property
+    def expiry_email_alerts(self) -> DataFrame:
+        s = self.s
+        return usage.expiry_email_alerts(
+            self.expiry_summary, s.email_expiry_template, s.email_subject, s.email_recipients, s.milestones, s.alert_within
+        )
 
 
 # Project lifecycle.
 
 
 def stale_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return lifecycle.stale_projects(x.tracker_projects, x.issue_docs, s.as_of, s.project_idle_days)
+    return Site(spark, tables_dir).stale_projects
 
 
 def empty_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return lifecycle.empty_projects(x.tracker_projects, x.audit_log, x.issue_docs, s.as_of, s.project_idle_days)
+    return Site(spark, tables_dir).empty_projects
 
 
 def project_last_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
+    x = Site(spark, tables_dir).x
     return lifecycle.project_last_activity(x.tracker_projects, x.issue_docs)
 
 
 def project_creation_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
+    x = Site(spark, tables_dir).x
     return lifecycle.project_creation_records(x.tracker_projects, x.audit_log)
 
 
 def most_idle_projects_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, s = context(spark, tables_dir)
-    return lifecycle.most_idle_projects(stale_projects(spark, tables_dir), s.top_k)
+    site = Site(spark, tables_dir)
+    return lifecycle.most_idle_projects(site.stale_projects, site.s.top_k)
 
 
 def idle_age_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return lifecycle.idle_age_histogram(x.tracker_projects, x.issue_docs, x.wiki_spaces, x.space_content, s.as_of)
+    site = Site(spark, tables_dir)
+    x = site.x
+    return lifecycle.idle_age_histogram(x.tracker_projects, x.issue_docs, x.wiki_spaces, x.space_content, site.s.as_of)
 
 
 def leaderless_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
+    x = Site(spark, tables_dir).x
     return lifecycle.leaderless_projects(x.tracker_projects, x.accounts)
 
 
-# Wiki spaces.
+def project_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x = Site(spark, tables_dir).x
+    creations = lifecycle.project_creation_records(x.tracker_projects, x.audit_log)
+    matches = tickets.archive_ticket_matches(x.tracker_projects, x.wiki_spaces, x.issue_docs)
+    return housekeeping.project_lifecycle(x.tracker_projects, creations, x.issue_docs, matches)
 
 
-def _space_inputs(x: Exports):
-    return x.wiki_spaces, x.space_content, x.space_permissions, x.user_mapping, x.accounts
+# Wiki spaces.
 
 
 def stale_spaces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return spaces.stale_spaces(*_space_inputs(x), s.as_of, s.space_idle_days)
+    return Site(spark, tables_dir).stale_spaces
 
 
 def orphaned_spaces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return spaces.orphaned_spaces(*_space_inputs(x), s.as_of, s.space_idle_days)
+    return Site(spark, tables_dir).orphaned_spaces
 
 
 def fully_orphaned_spaces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return spaces.fully_orphaned_spaces(*_space_inputs(x), s.as_of, s.space_idle_days)
+    return Site(spark, tables_dir).fully_orphaned_spaces
 
 
 def space_last_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
+    x = Site(spark, tables_dir).x
     return spaces.space_last_activity(x.wiki_spaces, x.space_content)
 
 
 def space_admin_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
+    x = Site(spark, tables_dir).x
     return spaces.space_admin_roster(x.wiki_spaces, x.space_permissions, x.user_mapping, x.accounts)
 
 
@@ -99,181 +220,164 @@ def space_admin_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_ticket_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
+    x = Site(spark, tables_dir).x
     return tickets.archive_ticket_matches(x.tracker_projects, x.wiki_spaces, x.issue_docs)
 
 
 def archive_ticket_token_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
+    x = Site(spark, tables_dir).x
     return tickets.archive_ticket_token_matches(x.tracker_projects, x.wiki_spaces, x.issue_docs)
 
 
 def reminder_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return tickets.reminder_counts(x.tracker_projects, x.issue_docs, s.reminder_text, s.close_transition)
+    site = Site(spark, tables_dir)
+    return tickets.reminder_counts(site.x.tracker_projects, site.planner_tickets, site.s.reminder_text, site.s.close_transition)
 
 
 def closable_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return tickets.closable_tickets(x.issue_docs, s.close_transition)
+    site = Site(spark, tables_dir)
+    return tickets.closable_tickets(site.x.issue_docs, site.s.close_transition)
 
 
 def reminder_load_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
-    return tickets.reminder_load_per_user(x.issue_docs)
+    return tickets.reminder_load_per_user(Site(spark, tables_dir).x.issue_docs)
 
 
 def obsolete_archive_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
-    wanted = (
-        stale_projects(spark, tables_dir)
-        .unionByName(empty_projects(spark, tables_dir), allowMissingColumns=True)
-        .select(F.concat("pname", F.lit(tickets.PROJECT_SUFFIX)).alias("wanted_summary"))
-        .unionByName(
-            stale_spaces(spark, tables_dir)
-            .unionByName(orphaned_spaces(spark, tables_dir))
-            .select(F.concat("spacename", F.lit(tickets.SPACE_SUFFIX)).alias("wanted_summary"))
-        )
+    site = Site(spark, tables_dir)
+    projects = site.stale_projects.select("pname").unionByName(site.empty_projects.select("pname"))
+    space_names = site.stale_spaces.select("spacename").unionByName(site.orphaned_spaces.select("spacename"))
+    wanted = projects.select(F.concat("pname", F.lit(tickets.PROJECT_SUFFIX)).alias("wanted_summary")).unionByName(
+        space_names.select(F.concat("spacename", F.lit(tickets.SPACE_SUFFIX)).alias("wanted_summary"))
     )
-    return tickets.obsolete_archive_tickets(x.issue_docs, wanted)
+    return tickets.obsolete_archive_tickets(site.x.issue_docs, wanted)
 
 
 # Archival planners.
 
 
 def stale_project_archival_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return archival.project_archival_actions(stale_projects(spark, tables_dir), x.issue_docs, s)
+    return Site(spark, tables_dir).stale_project_actions
 
 
 def empty_project_archival_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return archival.project_archival_actions(empty_projects(spark, tables_dir), x.issue_docs, s)
+    return Site(spark, tables_dir).empty_project_actions
 
 
 def space_archival_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return archival.space_archival_actions(stale_spaces(spark, tables_dir), x.issue_docs, s)
+    return Site(spark, tables_dir).space_actions
 
 
 def orphan_space_archival_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return archival.orphan_space_archival_actions(orphaned_spaces(spark, tables_dir), x.issue_docs, s)
+    return Site(spark, tables_dir).orphan_actions
 
 
 # Licenses and directory accounts.
 
 
 def inactive_licensed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return licenses.inactive_licensed_users(
-        x.accounts, x.memberships, x.user_groups, s.as_of, s.directory_id, s.login_idle_days, s.license_prefix
-    )
+    return Site(spark, tables_dir).inactive_licensed_users
 
 
 def license_revocation_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, s = context(spark, tables_dir)
-    return licenses.license_revocation_actions(inactive_licensed_users(spark, tables_dir), s.max_groups)
+    return Site(spark, tables_dir).revocations
 
 
 def revocation_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, s = context(spark, tables_dir)
-    inactive = inactive_licensed_users(spark, tables_dir)
-    actions = licenses.license_revocation_actions(inactive, s.max_groups)
-    return licenses.revocation_digest(actions, inactive, s.revocation_heading, s.digest_max_lines)
+    return Site(spark, tables_dir).revocation_digest
 
 
 def last_login_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return licenses.last_login_per_account(x.accounts, s.as_of)
+    site = Site(spark, tables_dir)
+    return licenses.last_login_per_account(site.x.accounts, site.s.as_of)
 
 
 def user_license_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return licenses.user_license_groups(x.accounts, x.memberships, x.user_groups, s.license_prefix)
+    site = Site(spark, tables_dir)
+    x = site.x
+    return licenses.user_license_groups(x.accounts, x.memberships, x.user_groups, site.s.license_prefix)
 
 
 def seat_counts_from_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return licenses.seat_counts_from_accounts(x.accounts, x.memberships, x.user_groups, s.license_prefix)
+    site = Site(spark, tables_dir)
+    x = site.x
+    return licenses.seat_counts_from_accounts(x.accounts, x.memberships, x.user_groups, site.s.license_prefix)
 
 
 def seat_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
+    site = Site(spark, tables_dir)
+    x, s = site.x, site.s
     return licenses.seat_utilization(x.accounts, x.memberships, x.user_groups, s.as_of, s.login_idle_days, s.license_prefix)
 
 
 def seats_after_revocation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
+    site = Site(spark, tables_dir)
+    x, s = site.x, site.s
     return licenses.seats_after_revocation(
         x.accounts, x.memberships, x.user_groups, s.as_of, s.login_idle_days, s.license_prefix
     )
 
 
 def departed_user_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
+    site = Site(spark, tables_dir)
+    x = site.x
     return licenses.departed_user_holdings(
-        x.accounts, x.tracker_projects, x.wiki_spaces, x.space_permissions, x.user_mapping, x.memberships, s.license_prefix
+        x.accounts, x.tracker_projects, x.wiki_spaces, x.space_permissions, x.user_mapping, x.memberships,
+        site.s.license_prefix,
     )
 
 
 def duplicate_directory_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
-    return licenses.duplicate_directory_accounts(x.accounts)
+    return licenses.duplicate_directory_accounts(Site(spark, tables_dir).x.accounts)
 
 
 def account_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
-    return licenses.account_problems(x.accounts)
+    return licenses.account_problems(Site(spark, tables_dir).x.accounts)
 
 
 # Issue documents.
 
 
 def field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
-    return issues.field_changes(x.issue_docs)
+    return issues.field_changes(Site(spark, tables_dir).x.issue_docs)
 
 
 def changed_from_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return issues.changed_from_matches(x.issue_docs, s.backfill_field, s.backfill_from_value)
+    site = Site(spark, tables_dir)
+    return issues.changed_from_matches(site.x.issue_docs, site.s.backfill_field, site.s.backfill_from_value)
 
 
 def field_backfill_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return issues.field_backfill_actions(
-        x.issue_docs, s.backfill_target_field, s.backfill_field, s.backfill_from_value, s.backfill_value
-    )
+    return Site(spark, tables_dir).backfill
 
 
 def issue_clone_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return issues.issue_clone_actions(x.issue_docs, s.clone_project_key, s.clone_copy_field)
+    site = Site(spark, tables_dir)
+    return issues.issue_clone_actions(site.x.issue_docs, site.s.clone_project_key, site.s.clone_copy_field)
 
 
 def worklog_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return issues.worklog_report(x.issue_docs, s.report_project, s.report_sprints)
+    site = Site(spark, tables_dir)
+    return issues.worklog_report(site.x.issue_docs, site.s.report_project, site.s.report_sprints)
 
 
 def worklog_time_per_author(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return issues.worklog_time_per_author(x.issue_docs, s.report_project, s.report_sprints, s.hours_per_day, s.days_per_week)
+    site = Site(spark, tables_dir)
+    s = site.s
+    return issues.worklog_time_per_author(site.x.issue_docs, s.report_project, s.report_sprints, s.hours_per_day, s.days_per_week)
 
 
 def issue_field_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return issues.issue_field_as_of(x.issue_docs, s.field_as_of_field, s.field_as_of_at)
+    site = Site(spark, tables_dir)
+    return issues.issue_field_as_of(site.x.issue_docs, site.s.field_as_of_field, site.s.field_as_of_at)
 
 
 def issue_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
-    return issues.issue_current_state(x.issue_docs)
+    return issues.issue_current_state(Site(spark, tables_dir).x.issue_docs)
 
 
 def issue_export_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
+    x = Site(spark, tables_dir).x
     return issues.issue_export_problems(x.issue_docs, x.tracker_projects)
 
 
@@ -281,85 +385,68 @@ def issue_export_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def license_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
-    return usage.license_usage(x.snapshots)
+    return Site(spark, tables_dir).license_usage
 
 
 def usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return usage.usage_summary(usage.license_usage(x.snapshots), s.as_of)
+    return Site(spark, tables_dir).usage_summary
 
 
 def license_count_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.license_count_notices(usage_summary(spark, tables_dir))
+    return usage.license_count_notices(Site(spark, tables_dir).usage_summary)
 
 
 def license_expiry_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
-    return usage.license_expiry_days(x.snapshots)
+    return Site(spark, tables_dir).expiry_days
 
 
 def license_expiry_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return usage.license_expiry_summary(usage.license_expiry_days(x.snapshots), s.as_of)
+    return Site(spark, tables_dir).expiry_summary
 
 
 def expiry_chat_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, s = context(spark, tables_dir)
-    return usage.expiry_chat_alerts(
-        license_expiry_summary(spark, tables_dir), s.chat_expiry_template, s.milestones, s.alert_within
-    )
+    return Site(spark, tables_dir).expiry_chat_alerts
 
 
 def expiry_email_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, s = context(spark, tables_dir)
-    return usage.expiry_email_alerts(
-        license_expiry_summary(spark, tables_dir),
-        s.email_expiry_template,
-        s.email_subject,
-        s.email_recipients,
-        s.milestones,
-        s.alert_within,
-    )
+    return Site(spark, tables_dir).expiry_email_alerts
 
 
 def snapshot_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
-    return usage.snapshot_problems(x.snapshots)
+    return usage.snapshot_problems(Site(spark, tables_dir).x.snapshots)
 
 
 def seat_history_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
-    return usage.seat_history_daily(usage.license_usage(x.snapshots))
+    return usage.seat_history_daily(Site(spark, tables_dir).license_usage)
+
+
+def latest_usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest-usage table kept by the streaming job over landed service responses."""
+    Site(spark, tables_dir)
+    base = fresh_path(spark, "latest-usage")
+    return latest_usage.run_latest_usage(spark, tables_dir, "snapshots.parquet", f"{base}/table", f"{base}/checkpoint")
 
 
 # Chat bot.
 
 
 def chat_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
-    return chat.chat_event_dedup(x.chat_events)
+    return chat.chat_event_dedup(Site(spark, tables_dir).x.chat_events)
 
 
 def direct_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return chat.direct_mentions(x.chat_events, s.bot_id)
+    site = Site(spark, tables_dir)
+    return chat.direct_mentions(site.x.chat_events, site.s.bot_id)
 
 
 def routed_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return chat.routed_commands(chat.direct_mentions(x.chat_events, s.bot_id), s.routes)
-
-
-def chat_command_replies_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replies to the whole landed event log in one batch run."""
-    x, s = context(spark, tables_dir)
-    return chat.chat_command_replies(x.chat_events, x.snapshots, s)
+    site = Site(spark, tables_dir)
+    return chat.routed_commands(chat.direct_mentions(site.x.chat_events, site.s.bot_id), site.s.routes)
 
 
 def chat_command_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replies produced by the streaming job over the landed event log (run until caught up)."""
-    _, s = context(spark, tables_dir)
+    site = Site(spark, tables_dir)
     base = fresh_path(spark, "chat-replies")
     return chat_replies.run_chat_replies(
         spark,
@@ -368,112 +455,94 @@ def chat_command_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
         lambda: Exports(spark, tables_dir).snapshots,
         f"{base}/messages",
         f"{base}/checkpoint",
-        s,
+        site.s,
     )
 
 
-def latest_usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest-usage table kept by the streaming job over landed service responses."""
-    context(spark, tables_dir)
-    base = fresh_path(spark, "latest-usage")
-    return latest_usage.run_latest_usage(spark, tables_dir, "snapshots.parquet", f"{base}/table", f"{base}/checkpoint")
+def chat_command_replies_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies to the whole landed event log in one batch run."""
+    site = Site(spark, tables_dir)
+    return chat.chat_command_replies(site.x.chat_events, site.x.snapshots, site.s)
 
 
 def chat_command_replies_first_per_poll(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return chat.chat_command_replies_first_per_poll(x.chat_events, x.snapshots, s)
+    site = Site(spark, tables_dir)
+    return chat.chat_command_replies_first_per_poll(site.x.chat_events, site.x.snapshots, site.s)
 
 
 def slash_license_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return chat.slash_license_replies(x.chat_events, x.snapshots, s)
+    site = Site(spark, tables_dir)
+    return chat.slash_license_replies(site.x.chat_events, site.x.snapshots, site.s)
 
 
 def chat_command_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    replies = chat.chat_command_replies(x.chat_events, x.snapshots, s)
-    times = chat.distinct_events(x.chat_events, ["event_ts"])
+    site = Site(spark, tables_dir)
+    replies = chat.chat_command_replies(site.x.chat_events, site.x.snapshots, site.s)
+    times = chat.distinct_events(site.x.chat_events, ["event_ts"])
     return chat.chat_command_volume(replies.join(times, "event_id"))
 
 
 def late_chat_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return chat.late_chat_events(x.chat_events, s.late_threshold_seconds)
+    site = Site(spark, tables_dir)
+    return chat.late_chat_events(site.x.chat_events, site.s.late_threshold_seconds)
 
 
 def ignored_bot_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, s = context(spark, tables_dir)
-    return chat.ignored_bot_mentions(x.chat_events, s.bot_id)
+    site = Site(spark, tables_dir)
+    return chat.ignored_bot_mentions(site.x.chat_events, site.s.bot_id)
 
 
 # A whole housekeeping run.
 
 
-def project_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    x, _ = context(spark, tables_dir)
-    creations = lifecycle.project_creation_records(x.tracker_projects, x.audit_log)
-    matches = tickets.archive_ticket_matches(x.tracker_projects, x.wiki_spaces, x.issue_docs)
-    return housekeeping.project_lifecycle(x.tracker_projects, creations, x.issue_docs, matches)
-
-
 def housekeeping_action_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every planner of one run, for one cutoff, in one action table."""
-    _, s = context(spark, tables_dir)
+    site = Site(spark, tables_dir)
     return housekeeping.action_log(
-        s.run_id,
-        stale_project_archival_actions(spark, tables_dir),
-        empty_project_archival_actions(spark, tables_dir),
-        space_archival_actions(spark, tables_dir),
-        orphan_space_archival_actions(spark, tables_dir),
-        license_revocation_actions(spark, tables_dir),
-        field_backfill_actions(spark, tables_dir),
+        site.s.run_id,
+        site.stale_project_actions,
+        site.empty_project_actions,
+        site.space_actions,
+        site.orphan_actions,
+        site.revocations,
+        site.backfill,
     )
 
 
 def housekeeping_message_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every chat and email message of one run in one outbox table."""
-    _, s = context(spark, tables_dir)
+    site = Site(spark, tables_dir)
     return housekeeping.message_outbox(
-        s.run_id,
-        revocation_digest(spark, tables_dir),
-        license_count_notices(spark, tables_dir),
-        expiry_chat_alerts(spark, tables_dir),
-        expiry_email_alerts(spark, tables_dir),
+        site.s.run_id,
+        site.revocation_digest,
+        usage.license_count_notices(site.usage_summary),
+        site.expiry_chat_alerts,
+        site.expiry_email_alerts,
     )
 
 
 def housekeeping_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, s = context(spark, tables_dir)
+    site = Site(spark, tables_dir)
     counted = {
-        "stale_projects": stale_projects(spark, tables_dir),
-        "empty_projects": empty_projects(spark, tables_dir),
-        "stale_spaces": stale_spaces(spark, tables_dir),
-        "orphaned_spaces": orphaned_spaces(spark, tables_dir),
-        "fully_orphaned_spaces": fully_orphaned_spaces(spark, tables_dir),
-        "inactive_licensed_users": inactive_licensed_users(spark, tables_dir),
-        "revocations": license_revocation_actions(spark, tables_dir),
-        "expiry_alerts": expiry_chat_alerts(spark, tables_dir),
+        "stale_projects": site.stale_projects,
+        "empty_projects": site.empty_projects,
+        "stale_spaces": site.stale_spaces,
+        "orphaned_spaces": site.orphaned_spaces,
+        "fully_orphaned_spaces": site.fully_orphaned_spaces,
+        "inactive_licensed_users": site.inactive_licensed_users,
+        "revocations": site.revocations,
+        "expiry_alerts": site.expiry_chat_alerts,
     }
-    planned = [
-        stale_project_archival_actions(spark, tables_dir),
-        empty_project_archival_actions(spark, tables_dir),
-        space_archival_actions(spark, tables_dir),
-        orphan_space_archival_actions(spark, tables_dir),
-    ]
-    return housekeeping.overview(counted, planned, s.reminder_text)
+    planned = [site.stale_project_actions, site.empty_project_actions, site.space_actions, site.orphan_actions]
+    return housekeeping.overview(counted, planned, site.s.reminder_text)
 
 
 def person_pending_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    context(spark, tables_dir)
-    return housekeeping.person_pending_items(
-        stale_projects(spark, tables_dir),
-        empty_projects(spark, tables_dir),
-        stale_spaces(spark, tables_dir),
-        license_revocation_actions(spark, tables_dir),
-    )
+    site = Site(spark, tables_dir)
+    return housekeeping.person_pending_items(site.stale_projects, site.empty_projects, site.stale_spaces, site.revocations)
 
 
 def typed_exports_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write typed copies of every export to a fresh folder below the shared checkpoint folder."""
-    context(spark, tables_dir)
+    Site(spark, tables_dir)
     return typed.load_typed_exports(spark, tables_dir, fresh_path(spark, "typed-exports"))

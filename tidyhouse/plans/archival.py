@@ -23,7 +23,6 @@ from tidyhouse.plans.tickets import (
     SPACE_SUFFIX,
     exact_matches,
     first_matches,
-    open_archive_tickets,
     project_ticket_state,
 )
 from tidyhouse.settings import RunSettings
@@ -42,10 +41,13 @@ def _step(action: str, ticket_key: Column, assignee: Column, text: Column, detai
     )
 
 
-def project_archival_actions(candidates: DataFrame, issue_docs: DataFrame, s: RunSettings) -> DataFrame:
-    """Next archival steps for each candidate project (rows of stale or empty projects)."""
+def project_archival_actions(candidates: DataFrame, tickets: DataFrame, s: RunSettings) -> DataFrame:
+    """Next archival steps for each candidate project (rows of stale or empty projects).
+
+    ``tickets`` comes from ``tickets.planner_tickets``.
+    """
     state = project_ticket_state(
-        candidates.select("project_id", "pkey", "pname", "lead"), issue_docs, s.close_transition, s.reminder_text
+        candidates.select("project_id", "pkey", "pname", "lead"), tickets, s.close_transition, s.reminder_text
     )
     none = F.lit(None).cast("string")
     key = F.col("ticket_key")
@@ -85,14 +87,14 @@ def _space_candidates(spaces: DataFrame) -> DataFrame:
     return spaces.withColumn("wanted", squash_space(F.concat("spacename", F.lit(SPACE_SUFFIX))))
 
 
-def space_archival_actions(stale: DataFrame, issue_docs: DataFrame, s: RunSettings) -> DataFrame:
+def space_archival_actions(stale: DataFrame, tickets: DataFrame, s: RunSettings) -> DataFrame:
     """A reminder on the open archive ticket of each stale space, or a new ticket for its first admin.
 
     ``stale`` has ``space_id, spacekey, spacename, usernames`` (sorted). Spaces
     have no reminder limit and no archival step.
     """
     c = _space_candidates(stale.withColumn("first_admin", F.get("usernames", 0)))
-    first = first_matches(c, open_archive_tickets(issue_docs), ["space_id"])
+    first = first_matches(c, tickets, ["space_id"])
     joined = c.join(first, "space_id", "left")
     url = _space_url(s)
     summary = F.concat("spacename", F.lit(SPACE_SUFFIX))
@@ -112,13 +114,13 @@ def space_archival_actions(stale: DataFrame, issue_docs: DataFrame, s: RunSettin
     )
 
 
-def orphan_space_archival_actions(orphans: DataFrame, issue_docs: DataFrame, s: RunSettings) -> DataFrame:
+def orphan_space_archival_actions(orphans: DataFrame, tickets: DataFrame, s: RunSettings) -> DataFrame:
     """A ticket for a fixed assignee for each orphaned space without an open archive ticket.
 
     A space that already has a ticket is skipped; the others are planned as usual.
     """
     c = _space_candidates(orphans)
-    matched = exact_matches(c, open_archive_tickets(issue_docs)).select("space_id")
+    matched = exact_matches(c, tickets).select("space_id")
     todo = c.join(matched, "space_id", "left_anti")
     url = _space_url(s)
     return todo.select(

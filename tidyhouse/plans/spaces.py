@@ -36,7 +36,11 @@ def idle_spaces(spaces: DataFrame, content: DataFrame, as_of: dt.datetime, days:
     return named.join(idle, "space_id")
 
 
-def _admins_with_flag(idle: DataFrame, admins: DataFrame, flag: str) -> DataFrame:
+def spaces_with_admins(idle: DataFrame, admins: DataFrame, flag: str) -> DataFrame:
+    """Idle spaces with at least one admin whose account flag is ``flag``, listing those admins.
+
+    ``admins`` comes from ``admin_accounts``; names are sorted and repeats kept.
+    """
     matched = admins.where(F.col("active") == flag).join(idle.select("space_id"), "space_id", "left_semi")
     names = matched.groupBy("space_id").agg(F.sort_array(F.collect_list("user_name")).alias("usernames"))
     return idle.join(names, "space_id")
@@ -47,7 +51,7 @@ def stale_spaces(
 ) -> DataFrame:
     """Idle spaces with at least one active admin, listing the active admins (sorted, repeats kept)."""
     idle = idle_spaces(spaces, content, as_of, days)
-    return _admins_with_flag(idle, admin_accounts(permissions, user_mapping, accounts), "T")
+    return spaces_with_admins(idle, admin_accounts(permissions, user_mapping, accounts), "T")
 
 
 def orphaned_spaces(
@@ -58,7 +62,7 @@ def orphaned_spaces(
     A space with active and deactivated admins is both stale and orphaned.
     """
     idle = idle_spaces(spaces, content, as_of, days)
-    return _admins_with_flag(idle, admin_accounts(permissions, user_mapping, accounts), "F")
+    return spaces_with_admins(idle, admin_accounts(permissions, user_mapping, accounts), "F")
 
 
 def fully_orphaned_spaces(
@@ -67,7 +71,11 @@ def fully_orphaned_spaces(
     """Orphaned spaces that have no active admin left."""
     admins = admin_accounts(permissions, user_mapping, accounts)
     idle = idle_spaces(spaces, content, as_of, days)
-    orphaned = _admins_with_flag(idle, admins, "F")
+    return without_active_admin(spaces_with_admins(idle, admins, "F"), admins)
+
+
+def without_active_admin(orphaned: DataFrame, admins: DataFrame) -> DataFrame:
+    """Rows of ``orphaned`` whose space has no admin with an active (``'T'``) account."""
     active = admins.where(F.col("active") == "T").select("space_id")
     return orphaned.join(active, "space_id", "left_anti")
 

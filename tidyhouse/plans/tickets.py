@@ -116,15 +116,23 @@ def archive_ticket_token_matches(projects: DataFrame, spaces: DataFrame, issue_d
     )
 
 
-def project_ticket_state(candidates: DataFrame, issue_docs: DataFrame, close_name: str, base_text: str) -> DataFrame:
+def planner_tickets(issue_docs: DataFrame) -> DataFrame:
+    """Open archive tickets with their comments and transitions, as the planners read them.
+
+    Build it once per run and hand the same DataFrame to every planner, so
+    Spark computes (and shuffles) it once for all of them.
+    """
+    return open_archive_tickets(issue_docs, ("comments", "transitions"))
+
+
+def project_ticket_state(candidates: DataFrame, tickets: DataFrame, close_name: str, base_text: str) -> DataFrame:
     """For project candidates: first open archive ticket, reminders to the current lead, closability.
 
-    ``candidates`` has ``project_id, pkey, pname, lead``. Output adds
-    ``ticket_key`` (NULL without a ticket), ``reminder``, ``reminders``,
-    ``other_comments`` and ``closable``.
+    ``candidates`` has ``project_id, pkey, pname, lead``; ``tickets`` comes from
+    ``planner_tickets``. Output adds ``ticket_key`` (NULL without a ticket),
+    ``reminder``, ``reminders``, ``other_comments`` and ``closable``.
     """
     c = candidates.withColumn("wanted", squash_space(F.concat("pname", F.lit(PROJECT_SUFFIX))))
-    tickets = open_archive_tickets(issue_docs, ("comments", "transitions"))
     first = first_matches(c, tickets, ["project_id"], ("comments", "transitions"))
     out = c.join(first, "project_id", "left").withColumn("reminder", reminder_text(base_text, F.col("lead")))
     reminders = F.size(F.filter("comments", lambda m: m["body"] == F.col("reminder")))
@@ -142,10 +150,10 @@ def project_ticket_state(candidates: DataFrame, issue_docs: DataFrame, close_nam
     )
 
 
-def reminder_counts(projects: DataFrame, issue_docs: DataFrame, base_text: str, close_name: str) -> DataFrame:
+def reminder_counts(projects: DataFrame, tickets: DataFrame, base_text: str, close_name: str) -> DataFrame:
     """Reminders to the current lead already posted on each project's first open archive ticket."""
     state = project_ticket_state(
-        unarchived_projects(projects).select("project_id", "pkey", "pname", "lead"), issue_docs, close_name, base_text
+        unarchived_projects(projects).select("project_id", "pkey", "pname", "lead"), tickets, close_name, base_text
     )
     return state.where(F.col("ticket_key").isNotNull()).select("project_id", "ticket_key", "reminders", "other_comments")
 
