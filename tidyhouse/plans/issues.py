@@ -237,3 +237,25 @@ def issue_clone_links(clone_actions: DataFrame, receipts: DataFrame) -> DataFram
         F.col("created_key").alias("inward_key"),
         F.col("source_key").alias("outward_key"),
     )
+
+
+def merge_current_issues(current: DataFrame | None, export: DataFrame) -> DataFrame:
+    """Upsert one export of issue documents into the current-issues table.
+
+    The table keeps, per issue, the latest exported version and the set of
+    export times seen, so applying the same export twice, or exports in any
+    order, gives the same table. ``current`` is the previous table (or None).
+    """
+    fresh = export.select(
+        "issue_id", "key", "project_id", "status_category", "updated", "exported_at",
+        F.array("exported_at").alias("export_times"),
+    )
+    rows = fresh if current is None else current.select(*fresh.columns).unionByName(fresh)
+    latest = F.max_by(F.struct("key", "project_id", "status_category", "updated", "exported_at"), "exported_at")
+    merged = rows.groupBy("issue_id").agg(
+        latest.alias("v"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("export_times")))).alias("export_times")
+    )
+    return merged.select(
+        "issue_id", "v.key", "v.project_id", "v.status_category", "v.updated", "v.exported_at",
+        F.size("export_times").cast("bigint").alias("versions"), "export_times",
+    )
