@@ -84,3 +84,25 @@ def test_current_issues_upsert_is_idempotent_and_order_free(spark):
     state = {r.issue_id: (r.status_category, r.versions) for r in once.collect()}
     assert state == {1: ("done", 2), 2: ("new", 1), 3: ("new", 1)}
     assert once.where(F.col("exported_at") > F.lit(AS_OF)).count() == 0
+
+
+def test_issue_pages_and_response_files(spark):
+    from tidyhouse.sources.exports import read_issue_pages, read_response_files
+
+    d = tempfile.mkdtemp()
+    docs = table(spark, "issue_docs", [issue(1), issue(2, summary="second")])
+    page = docs.select(F.lit(0).alias("startAt"), F.lit(2).alias("total"), F.struct(*docs.columns).alias("i"))
+    page.groupBy("startAt", "total").agg(F.collect_list("i").alias("issues")).coalesce(1).write.json(os.path.join(d, "pages"))
+    read = read_issue_pages(spark, os.path.join(d, "pages"))
+    assert read.columns == docs.columns
+    assert sorted(r.summary for r in read.collect()) == ["issue 1", "second"]
+
+    folder = os.path.join(d, "responses", "instance=hq", "kind=codehost_users", "status=200")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "1782864000000-7.body"), "w") as f:
+        f.write('{"size": 42}\n')
+    snaps = read_response_files(spark, os.path.join(d, "responses")).collect()
+    assert [(r.snapshot_id, r.instance, r.kind, r.http_status, r.body.strip()) for r in snaps] == [
+        (7, "hq", "codehost_users", 200, '{"size": 42}')
+    ]
+    assert snaps[0].captured_at.year == 2026
