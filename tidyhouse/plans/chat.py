@@ -33,10 +33,9 @@ def distinct_events(events: DataFrame, columns: list[str]) -> DataFrame:
 
 def chat_event_dedup(events: DataFrame) -> DataFrame:
     """Each distinct event once, with the number of copies that were delivered."""
-    cols = ["instance", "poll_id", "type", "text", "channel", "event_ts", "received_at"]
-    return events.groupBy("event_id").agg(
-        F.any_value(F.struct(*cols)).alias("e"), F.count(F.lit(1)).alias("copies")
-    ).select("event_id", *[F.col(f"e.{c}").alias(c) for c in cols], "copies")
+    cols = ["event_id", "instance", "poll_id", "type", "text", "channel", "event_ts", "received_at"]
+    # Copies are identical rows, so grouping by every column gives one group per event (a hash aggregate).
+    return events.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def _mention_id(text: Column) -> Column:
