@@ -36,7 +36,9 @@ def reply_batches(
     unique = events.withWatermark("received_at", watermark).dropDuplicatesWithinWatermark(["event_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        replies = chat.chat_command_replies(batch, snapshots(), settings)
+        # Only the batch's instances need service responses; the semi join prunes the rest.
+        facts = snapshots().join(batch.select("instance").distinct(), "instance", "left_semi")
+        replies = chat.chat_command_replies(batch, facts, settings)
         replies.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
     writer = unique.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
