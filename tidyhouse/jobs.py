@@ -253,6 +253,11 @@ def obsolete_archive_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tickets.obsolete_archive_tickets(site.x.issue_docs, wanted)
 
 
+def archive_ticket_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    site = Site(spark, tables_dir)
+    return tickets.archive_ticket_ages(site.x.issue_docs, site.s.as_of)
+
+
 # Archival planners.
 
 
@@ -420,6 +425,10 @@ def seat_history_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.seat_history_daily(Site(spark, tables_dir).license_usage)
 
 
+def seat_growth_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.seat_growth_monthly(Site(spark, tables_dir).license_usage)
+
+
 def latest_usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-usage table kept by the streaming job over landed service responses."""
     Site(spark, tables_dir)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyhouse.functions.text import reminder_text, squash_space, word_tokens
-from tidyhouse.operators.activity import unarchived_projects, unarchived_spaces
+from tidyhouse.operators.activity import idle_days, unarchived_projects, unarchived_spaces
 from tidyhouse.operators.versions import latest_versions
 
 PROJECT_SUFFIX = " Project Archive"
@@ -192,3 +192,25 @@ def reminder_load_per_user(issue_docs: DataFrame) -> DataFrame:
     return named.groupBy("user").agg(
         F.count_distinct("issue_id").alias("tickets"), F.count(F.lit(1)).alias("reminders")
     )
+
+
+def archive_ticket_ages(issue_docs: DataFrame, as_of) -> DataFrame:
+    """How long each open archive ticket has waited, and how many reminders it has collected.
+
+    One row per open archive ticket (latest version): ``kind`` by its ending,
+    ``age_days`` from creation to ``as_of``, the reminders posted on it (any
+    person) and when the last one was posted.
+    """
+    t = open_archive_tickets(issue_docs, ("created", "comments"), strict=True)
+    reminders = F.filter("comments", lambda c: c["body"].rlike(REMINDER_PATTERN))
+    last = F.array_max(F.transform(reminders, lambda c: c["created"]))
+    kind = F.when(F.col("norm").endswith(" project archive"), "project").otherwise("space")
+    out = t.select(
+        "issue_id",
+        "key",
+        kind.alias("kind"),
+        idle_days(F.col("created"), as_of).alias("age_days"),
+        F.size(reminders).cast("bigint").alias("reminders"),
+        last.alias("last_reminder_at"),
+    )
+    return out.withColumn("days_since_reminder", idle_days(F.col("last_reminder_at"), as_of))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyhouse.functions.parse import attribute, day_month_year, first_tag, month_day_short_year, whole_number
@@ -229,3 +229,18 @@ def seat_history_daily(usage: DataFrame) -> DataFrame:
     return valid.groupBy("instance", "product", "day").agg(
         pick.alias("seats"), F.count(F.lit(1)).alias("captures")
     )
+
+
+def seat_growth_monthly(usage_rows: DataFrame) -> DataFrame:
+    """Month-end seat count per instance and product, with the change from the month before.
+
+    The per-month value is the last valid capture of the month (ties: greatest
+    snapshot id). The month-over-month window runs per instance and product
+    over at most one row per month, so its size is bounded by the time span.
+    """
+    valid = usage_rows.where(F.col("seats").isNotNull() & F.col("product").isNotNull())
+    monthly = valid.groupBy(
+        "instance", "product", F.trunc(F.to_date("captured_at"), "month").alias("month")
+    ).agg(F.max_by("seats", F.struct("captured_at", "snapshot_id")).alias("seats"))
+    prev = F.lag("seats").over(Window.partitionBy("instance", "product").orderBy("month"))
+    return monthly.withColumn("previous_seats", prev).withColumn("change", F.col("seats") - F.col("previous_seats"))
