@@ -486,9 +486,8 @@ def slash_license_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chat_command_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     site = Site(spark, tables_dir)
-    replies = chat.chat_command_replies(site.x.chat_events, site.x.snapshots, site.s)
-    times = chat.distinct_events(site.x.chat_events, ["event_ts"])
-    return chat.chat_command_volume(replies.join(times, "event_id"))
+    replies = chat.chat_command_replies(site.x.chat_events, site.x.snapshots, site.s, keep=("event_ts",))
+    return chat.chat_command_volume(replies)
 
 
 def late_chat_events(spark: SparkSession, tables_dir: str) -> DataFrame:

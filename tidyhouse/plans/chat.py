@@ -128,16 +128,18 @@ def answer_text(s: RunSettings) -> Column:
     )
 
 
-def answer_commands(routed: DataFrame, snapshots: DataFrame, s: RunSettings) -> DataFrame:
-    """One reply per routed command (``event_id, instance, channel, route, event_ts``)."""
+def answer_commands(routed: DataFrame, snapshots: DataFrame, s: RunSettings, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One reply per routed command (``event_id, instance, channel, route, event_ts``), plus ``keep`` columns."""
     valued = values_as_of_event(routed, snapshots, s.asof_bucket_seconds)
-    return valued.select("event_id", "instance", "channel", "route", answer_text(s).alias("text"))
+    return valued.select("event_id", "instance", "channel", "route", answer_text(s).alias("text"), *keep)
 
 
-def chat_command_replies(events: DataFrame, snapshots: DataFrame, s: RunSettings) -> DataFrame:
-    """Replies to every direct mention with a non-empty command."""
+def chat_command_replies(
+    events: DataFrame, snapshots: DataFrame, s: RunSettings, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Replies to every direct mention with a non-empty command (``keep`` adds e.g. ``event_ts``)."""
     mentions = direct_mentions(events, s.bot_id, ("event_ts",))
-    return answer_commands(routed_commands(mentions, s.routes, ("event_ts",)), snapshots, s)
+    return answer_commands(routed_commands(mentions, s.routes, ("event_ts",)), snapshots, s, keep)
 
 
 def chat_command_replies_first_per_poll(events: DataFrame, snapshots: DataFrame, s: RunSettings) -> DataFrame:
