@@ -103,3 +103,31 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark):
     streamed = sorted(tuple(r) for r in read_replies(spark, os.path.join(out, "messages")).collect())
     batch = sorted(tuple(r) for r in chat.chat_command_replies(table(spark, "chat_events", EVENTS), _snapshots(spark), S).collect())
     assert streamed == batch
+
+
+def test_latest_usage_stream_keeps_newest_across_batches(spark):
+    from tidyhouse.streaming.latest_usage import start_latest_usage
+
+    landing = tempfile.mkdtemp(prefix="snapshots-")
+    out = tempfile.mkdtemp(prefix="latest-")
+
+    def snap(i, size, days):
+        return {"snapshot_id": i, "instance": "i1", "captured_at": ago(days), "kind": "codehost_users",
+                "http_status": 200, "body": f'{{"size": {size}}}'}
+
+    def land(name, rows):
+        table(spark, "snapshots", rows).write.parquet(os.path.join(landing, name))
+
+    def run():
+        q = start_latest_usage(spark, os.path.join(landing, "*"), "*.parquet", os.path.join(out, "table"),
+                               os.path.join(out, "checkpoint"))
+        q.awaitTermination()
+        return [(r.product, r.seats) for r in spark.read.parquet(os.path.join(out, "table")).collect()]
+
+    land("a", [snap(1, 10, 5), snap(2, 20, 3)])
+    assert run() == [("codehost", 20)]
+    land("b", [snap(3, 5, 9)])
+    assert run() == [("codehost", 20)]
+    land("c", [snap(4, 30, 1)])
+    assert run() == [("codehost", 30)]
+    assert run() == [("codehost", 30)]
