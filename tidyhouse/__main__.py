@@ -65,10 +65,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet exports")
     parser.add_argument("--out", required=True, help="where to write the result")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--cluster", action="store_true", help="use the large-cluster shuffle and file settings")
     parser.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
     args = parser.parse_args(argv)
     conf = dict(kv.split("=", 1) for kv in args.conf)
-    spark = build_session(args.master, **conf)
+    spark = build_session(args.master, cluster=args.cluster, **conf)
     job = getattr(jobs, args.job)
     df = job(spark, args.tables)
     write(args.job, df, args.out, RunSettings.from_conf(spark).run_id)

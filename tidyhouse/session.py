@@ -9,8 +9,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app_name: str = "tidyhouse", **conf) -> SparkSession:
-    """A session with UTC time, adaptive execution and no web UI."""
+# Settings for a large cluster: start with many shuffle partitions and let adaptive
+# execution coalesce them to about 128 MB each, split skewed join partitions, and
+# read files in 128 MB splits.
+CLUSTER_PROFILE = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def build_session(master: str | None = None, app_name: str = "tidyhouse", cluster: bool = False, **conf) -> SparkSession:
+    """A session with UTC time, adaptive execution and no web UI (``cluster`` adds ``CLUSTER_PROFILE``)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -22,6 +35,8 @@ def build_session(master: str | None = None, app_name: str = "tidyhouse", **conf
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if cluster:
+        settings.update(CLUSTER_PROFILE)
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
