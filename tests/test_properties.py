@@ -58,3 +58,48 @@ def test_project_jobs_match_brute_force(spark, projects, issues, audit, parts):
     assert stale == brute_stale(projects, issues, 90)
     assert empty == brute_empty(projects, issues, audit, 90)
     assert not stale & empty
+
+
+USERS = st.sampled_from(["ann", "bo", "cy", "di"])
+ACCOUNT = st.tuples(USERS, st.sampled_from([1, 2]), st.sampled_from(["T", "F", "t", None]),
+                    st.one_of(st.none(), st.integers(0, 200), st.just("x")))
+MEMBER = st.tuples(USERS, st.sampled_from(["stash-a", "stash-b", "Stash-Legacy", "team"]), st.sampled_from([1, 2]))
+
+
+def brute_inactive(accounts, members, directory, days):
+    cutoff = AS_OF - dt.timedelta(days=days)
+    licensed = {"stash-a", "stash-b"}
+    out = {}
+    for name, d, flag, login in accounts:
+        if d != directory or flag != "T" or login is None or login == "x":
+            continue
+        when = ago(login)
+        if when >= cutoff:
+            continue
+        groups = sorted(g for u, g, md in members if u == name and md == directory and g in licensed)
+        if groups:
+            out[(name, when.replace(microsecond=0))] = groups
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(accounts=st.lists(ACCOUNT, max_size=8, unique_by=lambda a: (a[0], a[1])), members=st.lists(MEMBER, max_size=10))
+def test_inactive_licensed_users_match_brute_force(spark, accounts, members):
+    from tests.tables import account, millis
+    from tidyhouse.plans import licenses
+
+    acc = table(spark, "accounts", [
+        dict(account(i, n, directory_id=d, active=f, login_ms=None if lg is None else ("x" if lg == "x" else millis(ago(lg)))))
+        for i, (n, d, f, lg) in enumerate(accounts)
+    ])
+    mem = table(spark, "memberships", [
+        {"membership_id": i, "app": "codehost", "parent_name": g, "lower_parent_name": g.lower(), "lower_child_name": u,
+         "directory_id": d, "membership_type": "GROUP_USER"} for i, (u, g, d) in enumerate(members)
+    ])
+    groups = table(spark, "user_groups", [
+        {"group_id": i, "app": "codehost", "group_name": g, "active": "T", "directory_id": 1}
+        for i, g in enumerate(["stash-a", "stash-b", "Stash-Legacy", "team"])
+    ])
+    got = {(r.user_name, r.last_login.replace(microsecond=0, tzinfo=dt.timezone.utc)): r.group_names
+           for r in licenses.inactive_licensed_users(acc, mem, groups, AS_OF, 1, 60).collect()}
+    assert got == brute_inactive(accounts, members, 1, 60)
