@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidyhouse.functions.text import strip_space
 from tidyhouse.operators.asof import asof_latest
 from tidyhouse.plans.usage import SUMMARY_PRODUCTS, license_expiry_days, license_usage
-from tidyhouse.settings import RunSettings
+from tidyhouse.settings import COMBINED_SEAT_TEXTS, HELP_TEXT, SEAT_TEXTS, RunSettings
 
 # A message that starts with a user mention: the id (empty, or W/U and more) and the rest of its first line.
 MENTION = r"(?d)^<@(|[WU].+?)>(.*)"
@@ -102,26 +102,27 @@ def _shown(c: Column) -> Column:
 
 
 def combined_counts_text() -> Column:
+    wiki, tracker, codehost = COMBINED_SEAT_TEXTS
     return F.concat(
-        F.lit("Count of Confluence licenses: "), _shown(F.col("wiki_seats")),
-        F.lit("\n Count of Jira licenses: "), _shown(F.col("tracker_software_seats")),
-        F.lit("\n Count of Bitbucket licenses: "), _shown(F.col("codehost_seats")),
+        F.lit(wiki), _shown(F.col("wiki_seats")),
+        F.lit(tracker), _shown(F.col("tracker_software_seats")),
+        F.lit(codehost), _shown(F.col("codehost_seats")),
     )
 
 
 def help_text(routes) -> str:
-    prefixes = "(" + ", ".join(repr(p) for p, _ in routes) + ")"
-    return f"Not sure what you mean. Try *{prefixes}*."
+    return HELP_TEXT.format(routes="(" + ", ".join(repr(p) for p, _ in routes) + ")")
 
 
 def answer_text(s: RunSettings) -> Column:
     days = F.datediff(F.col("codehost_expiry"), F.to_date("event_ts"))
     head, _, tail = s.chat_expiry_template.partition("{n}")
+    texts = dict(SEAT_TEXTS)
     r = F.col("route")
     return (
-        F.when(r == "codehost", F.concat(F.lit("Count of Bitbucket licenses: "), _shown(F.col("codehost_seats"))))
-        .when(r == "tracker", F.concat(F.lit("Count of Jira Software licenses: "), _shown(F.col("tracker_software_seats"))))
-        .when(r == "wiki", F.concat(F.lit("Count of Confluence licenses: "), _shown(F.col("wiki_seats"))))
+        F.when(r == "codehost", F.concat(F.lit(texts["codehost"]), _shown(F.col("codehost_seats"))))
+        .when(r == "tracker", F.concat(F.lit(texts["tracker-software"]), _shown(F.col("tracker_software_seats"))))
+        .when(r == "wiki", F.concat(F.lit(texts["wiki"]), _shown(F.col("wiki_seats"))))
         .when(r == "all", combined_counts_text())
         .when(r == "expiry", F.concat(F.lit(head), _shown(days), F.lit(tail)))
         .otherwise(F.lit(help_text(s.routes)))

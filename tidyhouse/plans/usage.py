@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyhouse.functions.parse import attribute, day_month_year, first_tag, month_day_short_year, whole_number
+from tidyhouse.settings import SEAT_TEXTS
 
 SEAT_KINDS = ("codehost_users", "tracker_roles", "wiki_users")
 EXPIRY_KINDS = ("codehost_license", "tracker_license")
@@ -28,13 +29,7 @@ SUMMARY_PRODUCTS = (
     ("wiki_seats", "wiki"),
 )
 
-# Chat notice text per product.
-NOTICE_TEXTS = (
-    ("codehost", "Count of Bitbucket licenses: "),
-    ("tracker-desk", "Count of Jira-Service Desk licenses: "),
-    ("tracker-software", "Count of Jira Software licenses: "),
-    ("wiki", "Count of Confluence licenses: "),
-)
+NOTICE_TEXTS = SEAT_TEXTS
 
 _INTEGER = r"^-?[0-9]{1,18}$"
 _ROLES = "array<struct<key: string, userCount: string>>"

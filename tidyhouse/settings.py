@@ -25,10 +25,32 @@ CHAT_ROUTES = (
     ("expiration date", "expiry"),
 )
 
+# Seat-count message texts, by product; the count follows the text.
+SEAT_TEXTS = (
+    ("codehost", "Count of Bitbucket licenses: "),
+    ("tracker-desk", "Count of Jira-Service Desk licenses: "),
+    ("tracker-software", "Count of Jira Software licenses: "),
+    ("wiki", "Count of Confluence licenses: "),
+)
+
+# The combined seat-count answer: wiki, tracker software and code-host counts, in this order.
+COMBINED_SEAT_TEXTS = (
+    "Count of Confluence licenses: ",
+    "\n Count of Jira licenses: ",
+    "\n Count of Bitbucket licenses: ",
+)
+
+# The bot's answer to anything it does not understand; {routes} is the tuple of route words.
+HELP_TEXT = "Not sure what you mean. Try *{routes}*."
+
 
 @dataclass(frozen=True)
 class RunSettings:
-    """Parameters of one housekeeping run."""
+    """Parameters of one housekeeping run.
+
+    The defaults describe the example site of the sample exports
+    (cutoff, directory, bot id, URLs); a real site overrides them.
+    """
 
     as_of: dt.datetime = dt.datetime(2026, 7, 1, tzinfo=UTC)
     run_id: str = "r1"
