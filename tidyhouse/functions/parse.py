@@ -27,7 +27,7 @@ def is_login_attr(a: Column) -> Column:
 def valid_login_values(attributes: Column) -> Column:
     """Epoch milliseconds of every readable login attribute, as BIGINT."""
     ok = F.filter(attributes, lambda a: is_login_attr(a) & a["value"].rlike(_EPOCH_MILLIS))
-    return F.transform(ok, lambda a: a["value"].cast("bigint"))
+    return F.transform(ok, lambda a: a["value"].try_cast("bigint"))
 
 
 def last_login(attributes: Column) -> Column:
@@ -54,7 +54,7 @@ def attribute(tag: Column, name: str) -> Column:
 
 def whole_number(text: Column) -> Column:
     """A text of 1 to 18 decimal digits as BIGINT, else NULL."""
-    return F.when(text.rlike(r"^[0-9]{1,18}$"), text.cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]{1,18}$"), text.try_cast("bigint"))
 
 
 def day_month_year(text: Column) -> Column:
@@ -68,7 +68,7 @@ def day_month_year(text: Column) -> Column:
 def month_day_short_year(text: Column) -> Column:
     """Date from ``M/D/YY``; years 69-99 are 19yy and 00-68 are 20yy."""
     pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
-    yy = F.regexp_extract(text, pattern, 3).cast("int")
+    yy = F.regexp_extract(text, pattern, 3).try_cast("int")
     year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
     iso = F.format_string(
         "%04d-%s-%s", year, F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 2)
@@ -81,7 +81,7 @@ def duration_seconds(text: Column, hours_per_day: int, days_per_week: int) -> Co
     units = {"w": days_per_week * hours_per_day * 3600, "d": hours_per_day * 3600, "h": 3600, "m": 60}
 
     def seconds_of(p: Column) -> Column:
-        value = F.regexp_extract(p, r"^([0-9]{1,12})[wdhm]$", 1).cast("bigint")
+        value = F.regexp_extract(p, r"^([0-9]{1,12})[wdhm]$", 1).try_cast("bigint")
         unit = F.substring(p, -1, 1)
         factor = F.when(unit == "w", units["w"]).when(unit == "d", units["d"]).when(unit == "h", units["h"])
         return value * factor.otherwise(units["m"])

@@ -41,7 +41,7 @@ def _ok() -> Column:
 
 def _codehost_size() -> Column:
     raw = F.from_json(F.col("body"), "struct<size: string>")["size"]
-    return F.when(F.col("body").rlike(r"^\s*\{") & raw.rlike(_INTEGER), raw.cast("bigint"))
+    return F.when(F.col("body").rlike(r"^\s*\{") & raw.rlike(_INTEGER), raw.try_cast("bigint"))
 
 
 def _wiki_total() -> Column:
@@ -70,7 +70,7 @@ def license_usage(snapshots: DataFrame) -> DataFrame:
             F.when(roles.isNull(), F.lit(None).cast("string"))
             .otherwise(F.coalesce(r["key"], F.concat(F.lit("role_"), i.cast("string"))))
             .alias("product"),
-            F.when(r["userCount"].rlike(_INTEGER), r["userCount"].cast("bigint")).alias("seats"),
+            F.when(r["userCount"].rlike(_INTEGER), r["userCount"].try_cast("bigint")).alias("seats"),
         ),
     )
     rows = F.when(F.col("kind") == "tracker_roles", per_role).otherwise(single)

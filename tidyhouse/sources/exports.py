@@ -62,11 +62,11 @@ def read_response_files(spark: SparkSession, root: str) -> DataFrame:
     name = F.col("_metadata.file_name")
     pattern = r"^(-?[0-9]+)-([0-9]+)\.body$"
     return raw.select(
-        F.regexp_extract(name, pattern, 2).cast("bigint").alias("snapshot_id"),
+        F.regexp_extract(name, pattern, 2).try_cast("bigint").alias("snapshot_id"),
         F.col("instance").cast("string").alias("instance"),
-        F.timestamp_millis(F.regexp_extract(name, pattern, 1).cast("bigint")).alias("captured_at"),
+        F.timestamp_millis(F.regexp_extract(name, pattern, 1).try_cast("bigint")).alias("captured_at"),
         F.col("kind").cast("string").alias("kind"),
-        F.col("status").cast("int").alias("http_status"),
+        F.col("status").try_cast("int").alias("http_status"),
         F.col("value").alias("body"),
     )
 
