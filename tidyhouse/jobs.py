@@ -417,6 +417,12 @@ def expiry_email_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Site(spark, tables_dir).expiry_email_alerts
 
 
+def expiry_alert_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    site = Site(spark, tables_dir)
+    s = site.s
+    return usage.expiry_alert_calendar(site.expiry_summary, s.as_of, s.milestones, s.alert_within)
+
+
 def snapshot_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.snapshot_problems(Site(spark, tables_dir).x.snapshots)
 

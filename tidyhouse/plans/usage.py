@@ -239,3 +239,28 @@ def seat_growth_monthly(usage_rows: DataFrame) -> DataFrame:
     ).agg(F.max_by("seats", F.struct("captured_at", "snapshot_id")).alias("seats"))
     prev = F.lag("seats").over(Window.partitionBy("instance", "product").orderBy("month"))
     return monthly.withColumn("previous_seats", prev).withColumn("change", F.col("seats") - F.col("previous_seats"))
+
+
+def expiry_alert_calendar(summary: DataFrame, as_of: dt.datetime, milestones=(180, 90, 60), within: int = 30) -> DataFrame:
+    """Upcoming dates on which each instance's tracker-license alert will fire.
+
+    From the expiry known at ``as_of``: one row per milestone still ahead
+    (``kind`` 'milestone') and one for the day the daily alerts start
+    (``kind`` 'daily_from', ``within`` days before expiry). Dates on or
+    before the UTC date of ``as_of`` are left out.
+    """
+    today = F.to_date(F.lit(as_of))
+    marks = F.array(
+        *[F.struct(F.lit("milestone").alias("kind"), F.lit(m).alias("days_left")) for m in milestones],
+        F.struct(F.lit("daily_from").alias("kind"), F.lit(within).alias("days_left")),
+    )
+    rows = summary.where(F.col("tracker_expiry").isNotNull()).select(
+        "instance", "tracker_expiry", F.explode(marks).alias("m")
+    )
+    dated = rows.select(
+        "instance",
+        F.date_sub("tracker_expiry", F.col("m.days_left")).alias("alert_date"),
+        F.col("m.kind").alias("kind"),
+        F.col("m.days_left").cast("int").alias("days_left"),
+    )
+    return dated.where(F.col("alert_date") > today)
