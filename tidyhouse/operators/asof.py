@@ -55,7 +55,7 @@ def asof_latest(
 
     # 1. Within a bucket: merge in time order, facts before events at the same instant.
     ev_side = ev.select(
-        by, "_t", "_b", F.lit(1).alias("_is_event"), F.lit(None).cast("bigint").alias("_o"),
+        by, "_t", "_b", F.lit(1).alias("_is_event"), F.lit(None).cast(types[fact_order]).alias("_o"),
         *[F.lit(None).cast(types[v]).alias(v) for v in values],
         F.struct(*[F.col(c) for c in ev_cols]).alias("_event"),
     )
