@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,6 +68,7 @@ def read_replies(spark: SparkSession, out_path: str) -> DataFrame:
     schema = "event_id BIGINT, instance STRING, channel STRING, route STRING, text STRING, batch_id BIGINT"
     try:
         df = spark.read.schema(schema).parquet(out_path)
-    except Exception:
+    except AnalysisException:
+        # No batch has written replies yet.
         return spark.createDataFrame([], schema).drop("batch_id")
     return df.drop("batch_id").select("event_id", "instance", "channel", "route", F.col("text"))

@@ -9,6 +9,7 @@ without losing or repeating rows. Each micro-batch rewrites the (small) table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,4 +46,8 @@ def start_latest_usage(
 def run_latest_usage(spark: SparkSession, folder: str, pattern: str, out_path: str, checkpoint: str) -> DataFrame:
     """Process everything landed so far and return the latest-usage table."""
     start_latest_usage(spark, folder, pattern, out_path, checkpoint).awaitTermination()
-    return spark.read.schema(SCHEMA).parquet(out_path)
+    try:
+        return spark.read.schema(SCHEMA).parquet(out_path)
+    except AnalysisException:
+        # Nothing has landed yet, so no batch has published the table.
+        return spark.createDataFrame([], SCHEMA)
