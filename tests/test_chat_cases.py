@@ -131,3 +131,13 @@ def test_latest_usage_stream_keeps_newest_across_batches(spark):
     land("c", [snap(4, 30, 1)])
     assert run() == [("codehost", 30)]
     assert run() == [("codehost", 30)]
+
+
+def test_stream_reads_json_lines_event_log(spark):
+    landing = tempfile.mkdtemp(prefix="jsonlog-")
+    table(spark, "chat_events", EVENTS).write.json(os.path.join(landing, "day1"))
+    out = tempfile.mkdtemp(prefix="replies-json-")
+    stream = read_landed(spark, "chat_events", os.path.join(landing, "*"), "*.json", fmt="json")
+    reply_batches(stream, lambda: _snapshots(spark), os.path.join(out, "messages"), os.path.join(out, "cp"), S).awaitTermination()
+    got = {r.event_id for r in read_replies(spark, os.path.join(out, "messages")).collect()}
+    assert got == {1, 2, 7, 8, 9}

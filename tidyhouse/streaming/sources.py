@@ -8,10 +8,19 @@ from tidyhouse.sources.schemas import schema_of
 
 
 def read_landed(
-    spark: SparkSession, name: str, folder: str, pattern: str = "*.parquet", max_files: int | None = None
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    pattern: str = "*.parquet",
+    max_files: int | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Files matching ``pattern`` in ``folder`` as a stream with the declared schema of ``name``."""
+    """Files matching ``pattern`` in ``folder`` as a stream with the declared schema of ``name``.
+
+    ``fmt`` is the landed file format: Parquet, or JSON Lines as an event log
+    is often written (one event object per line).
+    """
     reader = spark.readStream.schema(schema_of(name)).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.format(fmt).load(folder)
