@@ -103,3 +103,25 @@ def test_inactive_licensed_users_match_brute_force(spark, accounts, members):
     got = {(r.user_name, r.last_login.replace(microsecond=0, tzinfo=dt.timezone.utc)): r.group_names
            for r in licenses.inactive_licensed_users(acc, mem, groups, AS_OF, 1, 60).collect()}
     assert got == brute_inactive(accounts, members, 1, 60)
+
+
+FACT = st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 500), st.one_of(st.none(), st.integers(0, 9)))
+EVENT = st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(-20, 520))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(facts=st.lists(FACT, max_size=25), events=st.lists(EVENT, max_size=25), bucket=st.sampled_from([1, 7, 60, 3600]))
+def test_asof_any_bucket_width(spark, facts, events, bucket):
+    from tidyhouse.operators.asof import asof_latest
+
+    base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    f_rows = [(k, base + dt.timedelta(seconds=t), i, v) for i, (k, t, v) in enumerate(facts)]
+    e_rows = [(k, base + dt.timedelta(seconds=t), j) for j, (k, t) in enumerate(events)]
+    fdf = spark.createDataFrame(f_rows, "k string, t timestamp, o bigint, v bigint")
+    edf = spark.createDataFrame(e_rows, "k string, et timestamp, id bigint")
+    got = {r.id: r.v for r in asof_latest(edf, fdf, "k", "et", "t", "o", ["v"], bucket).collect()}
+    want = {}
+    for k, et, j in e_rows:
+        cands = [(t, o, v) for fk, t, o, v in f_rows if fk == k and t <= et and v is not None]
+        want[j] = max(cands)[2] if cands else None
+    assert got == want
