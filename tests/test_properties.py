@@ -125,3 +125,16 @@ def test_asof_any_bucket_width(spark, facts, events, bucket):
         cands = [(t, o, v) for fk, t, o, v in f_rows if fk == k and t <= et and v is not None]
         want[j] = max(cands)[2] if cands else None
     assert got == want
+
+
+def test_asof_salted_buckets_match_unsalted(spark):
+    from tidyhouse.operators.asof import asof_latest
+
+    base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    facts = [("a", base + dt.timedelta(seconds=s), s, s % 5 or None) for s in range(0, 3600, 97)]
+    events = [("a", base + dt.timedelta(seconds=(s * 37) % 3600), s) for s in range(400)]
+    fdf = spark.createDataFrame(facts, "k string, t timestamp, o bigint, v bigint")
+    edf = spark.createDataFrame(events, "k string, et timestamp, id bigint")
+    plain = {r.id: r.v for r in asof_latest(edf, fdf, "k", "et", "t", "o", ["v"], 3600).collect()}
+    salted = {r.id: r.v for r in asof_latest(edf, fdf, "k", "et", "t", "o", ["v"], 3600, max_bucket_rows=7).collect()}
+    assert salted == plain and len(plain) == 400

@@ -12,7 +12,10 @@ time is cut into buckets of ``bucket_seconds``:
    span divided by the bucket width, not by the number of rows.
 
 A hot key is thereby split into as many independent window partitions as it
-has busy buckets.
+has busy buckets. A bucket that still holds more than ``max_bucket_rows``
+events is salted: its events are spread over several window partitions by a
+hash, and its (few) facts are copied to each of them, so every event still
+sees every fact of its bucket.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ def asof_latest(
     fact_order: str,
     values: list[str],
     bucket_seconds: int = 3600,
+    max_bucket_rows: int = 2_000_000,
 ) -> DataFrame:
     """``events`` with each of ``values`` set to its latest non-NULL fact at or before ``event_time``.
 
@@ -53,17 +57,28 @@ def asof_latest(
         *values,
     )
 
+    # Events per key and bucket; a crowded bucket gets several salts.
+    bucket_rows = ev.groupBy(by, "_b").agg(F.count(F.lit(1)).alias("_rows"))
+    salts = bucket_rows.select(
+        by, "_b", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(max_bucket_rows))).cast("int").alias("_n")
+    )
+
+    def with_salts(df: DataFrame) -> DataFrame:
+        return df.join(salts, [by, "_b"], "left").withColumn("_n", F.coalesce(F.col("_n"), F.lit(1)))
+
     # 1. Within a bucket: merge in time order, facts before events at the same instant.
-    ev_side = ev.select(
-        by, "_t", "_b", F.lit(1).alias("_is_event"), F.lit(None).cast(types[fact_order]).alias("_o"),
+    ev_side = with_salts(ev).select(
+        by, "_t", "_b", F.pmod(F.xxhash64(*[F.col(c) for c in ev_cols]), F.col("_n")).cast("int").alias("_s"),
+        F.lit(1).alias("_is_event"), F.lit(None).cast(types[fact_order]).alias("_o"),
         *[F.lit(None).cast(types[v]).alias(v) for v in values],
         F.struct(*[F.col(c) for c in ev_cols]).alias("_event"),
     )
-    fa_side = fa.select(
-        by, "_t", "_b", F.lit(0).alias("_is_event"), "_o", *values,
+    fa_side = with_salts(fa).select(
+        by, "_t", "_b", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_s"),
+        F.lit(0).alias("_is_event"), "_o", *values,
         F.lit(None).cast(ev_side.schema["_event"].dataType).alias("_event"),
     )
-    w = Window.partitionBy(by, "_b").orderBy("_t", "_is_event", "_o").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(by, "_b", "_s").orderBy("_t", "_is_event", "_o").rowsBetween(Window.unboundedPreceding, 0)
     merged = ev_side.unionByName(fa_side).select(
         by, "_b", "_is_event", "_event", *[F.last(v, ignorenulls=True).over(w).alias(v) for v in values]
     )
@@ -73,7 +88,7 @@ def asof_latest(
     per_bucket = fa.groupBy(by, "_b").agg(
         *[F.max_by(v, F.when(F.col(v).isNotNull(), F.struct("_t", "_o"))).alias(v) for v in values]
     )
-    event_buckets = ev.select(by, "_b").distinct()
+    event_buckets = bucket_rows.select(by, "_b")
     grid = event_buckets.join(per_bucket, [by, "_b"], "full")
     prior = Window.partitionBy(by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = grid.select(by, "_b", *[F.last(v, ignorenulls=True).over(prior).alias(f"_c_{v}") for v in values])
