@@ -22,7 +22,7 @@ def row_id(*parts: Column) -> Column:
     return F.sha2(F.to_json(F.array(*[p.cast("string") for p in parts])), 256)
 
 
-def _payload(df: DataFrame, fields: list[str]) -> Column:
+def _payload(fields: list[str]) -> Column:
     return F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})
 
 
@@ -39,29 +39,29 @@ def action_log(
     proj_fields = ["ticket_key", "assignee", "text", "detail"]
     parts = [
         stale_project_actions.select(
-            F.lit("stale_projects").alias("pipeline"), "target", "seq", "action", _payload(stale_project_actions, proj_fields).alias("payload")
+            F.lit("stale_projects").alias("pipeline"), "target", "seq", "action", _payload(proj_fields).alias("payload")
         ),
         empty_project_actions.select(
-            F.lit("empty_projects").alias("pipeline"), "target", "seq", "action", _payload(empty_project_actions, proj_fields).alias("payload")
+            F.lit("empty_projects").alias("pipeline"), "target", "seq", "action", _payload(proj_fields).alias("payload")
         ),
         space_actions.select(
             F.lit("stale_spaces").alias("pipeline"), "target", F.lit(1).alias("seq"), "action",
-            _payload(space_actions, ["ticket_key", "assignee", "text", "url", "cc", "description"]).alias("payload"),
+            _payload(["ticket_key", "assignee", "text", "url", "cc", "description"]).alias("payload"),
         ),
         orphan_actions.select(
             F.lit("orphaned_spaces").alias("pipeline"), "target", F.lit(1).alias("seq"), "action",
-            _payload(orphan_actions, ["assignee", "text", "url", "description"]).alias("payload"),
+            _payload(["assignee", "text", "url", "description"]).alias("payload"),
         ),
         revocations.select(
             F.lit("revocations").alias("pipeline"),
             F.col("user_name").alias("target"),
             F.row_number().over(Window.partitionBy("user_name").orderBy("group_name")).alias("seq"),
             "action",
-            _payload(revocations, ["group_name"]).alias("payload"),
+            _payload(["group_name"]).alias("payload"),
         ),
         backfill.select(
             F.lit("backfill").alias("pipeline"), F.col("key").alias("target"), F.lit(1).alias("seq"), "action",
-            _payload(backfill, ["issue_id", "field_id", "value_json", "notify"]).alias("payload"),
+            _payload(["issue_id", "field_id", "value_json", "notify"]).alias("payload"),
         ),
     ]
     out = parts[0]
