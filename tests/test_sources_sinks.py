@@ -106,3 +106,15 @@ def test_issue_pages_and_response_files(spark):
         (7, "hq", "codehost_users", 200, '{"size": 42}')
     ]
     assert snaps[0].captured_at.year == 2026
+
+
+def test_typed_snapshots_are_partitioned_by_day(spark):
+    d = tempfile.mkdtemp()
+    table(spark, "snapshots", [
+        {"snapshot_id": 1, "instance": "i", "captured_at": ago(1), "kind": "codehost_users", "http_status": 200, "body": "{}"},
+        {"snapshot_id": 2, "instance": "i", "captured_at": ago(2), "kind": "codehost_users", "http_status": 200, "body": "{}"},
+    ]).write.parquet(os.path.join(d, "snapshots.parquet"))
+    summary = load_typed_exports(spark, d, os.path.join(d, "typed"), ("snapshots",)).first()
+    assert (summary.rows_in, summary.rows_out) == (2, 2)
+    days = sorted(p for p in os.listdir(os.path.join(d, "typed", "snapshots")) if p.startswith("capture_date="))
+    assert len(days) == 2

@@ -2,8 +2,9 @@
 
 Every export is read with its declared schema and written as a typed table:
 ``'T'``/``'F'`` flags become booleans (any other value becomes NULL) and
-timestamps stay UTC. Nothing is dropped, and an empty input still yields a
-table with its schema.
+timestamps stay UTC. Service responses and chat events are also partitioned
+by UTC day. Nothing is dropped, and an empty input still yields a table with
+its schema.
 """
 
 from __future__ import annotations
@@ -16,6 +17,11 @@ from tidyhouse.sources.exports import read_export
 from tidyhouse.sources.schemas import EXPORT_TABLES, FLAG_COLUMNS
 
 
+# Typed copies of the time-series exports are partitioned by UTC day, so jobs that
+# look at a time range (captures up to a cutoff, events of a day) prune folders.
+DAY_PARTITIONS = {"snapshots": ("capture_date", "captured_at"), "chat_events": ("received_date", "received_at")}
+
+
 def typed(df: DataFrame, name: str) -> DataFrame:
     """``df`` with the flag columns of export ``name`` read as booleans."""
     flags = FLAG_COLUMNS.get(name, ())
@@ -41,8 +47,18 @@ def load_typed_exports(
     for name in tables:
         raw = read_export(spark, tables_dir, name, fmt)
         target = f"{out_dir.rstrip('/')}/{name}"
-        typed(raw, name).write.mode("overwrite").parquet(target)
-        written = spark.read.parquet(target)
+        out = typed(raw, name)
+        if name in DAY_PARTITIONS:
+            day, ts = DAY_PARTITIONS[name]
+            out = out.withColumn(day, F.to_date(ts))
+            # A partitioned write of no rows leaves no file to carry the schema.
+            if not raw.isEmpty():
+                out.write.mode("overwrite").partitionBy(day).parquet(target)
+            else:
+                out.write.mode("overwrite").parquet(target)
+        else:
+            out.write.mode("overwrite").parquet(target)
+        written = spark.read.schema(out.schema).parquet(target)
         rows_in = raw.agg(F.count(F.lit(1)).alias("rows_in"), _flag_nulls(raw, name).alias("flag_nulls"))
         rows_out = written.agg(F.count(F.lit(1)).alias("rows_out"))
         key = F.lit(name).alias("table")
