@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LOGIN_ATTRIBUTE = "lastAuthenticationTimestamp"
+from tidyhouse.vocabulary import LOGIN_ATTRIBUTE
 
 # Up to 15 digits keeps epoch milliseconds inside the timestamp range.
 _EPOCH_MILLIS = r"^-?[0-9]{1,15}$"

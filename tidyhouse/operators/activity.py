@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ARCHIVED_PREFIX = "[Archived]"
-ARCHIVED_STATUS = "ARCHIVED"
+from tidyhouse.vocabulary import ARCHIVED_PREFIX, ARCHIVED_STATUS
+
 
 
 def cutoff(as_of: dt.datetime, days: int) -> Column:

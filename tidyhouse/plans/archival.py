@@ -26,9 +26,9 @@ from tidyhouse.plans.tickets import (
     project_ticket_state,
 )
 from tidyhouse.settings import RunSettings
+from tidyhouse.vocabulary import ARCHIVED_NAME_PREFIX
 
 ACTION_FIELDS = ["action", "ticket_key", "assignee", "text", "detail"]
-ARCHIVED_NAME_PREFIX = "[Archived] - "
 
 
 def _step(action: str, ticket_key: Column, assignee: Column, text: Column, detail: Column) -> Column:

@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from tidyhouse.functions.text import strip_space
 from tidyhouse.operators.asof import asof_latest
 from tidyhouse.plans.usage import SUMMARY_PRODUCTS, license_expiry_days, license_usage
-from tidyhouse.settings import COMBINED_SEAT_TEXTS, HELP_TEXT, SEAT_TEXTS, RunSettings
-
-# A message that starts with a user mention: the id (empty, or W/U and more) and the rest of its first line.
-MENTION = r"(?d)^<@(|[WU].+?)>(.*)"
+from tidyhouse.settings import RunSettings
+from tidyhouse.vocabulary import COMBINED_SEAT_TEXTS, HELP_TEXT, MENTION, SEAT_TEXTS
 
 FACT_COLUMNS = [c for c, _ in SUMMARY_PRODUCTS] + ["codehost_expiry", "tracker_expiry"]
 

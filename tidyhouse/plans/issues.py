@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tidyhouse.functions.parse import duration_seconds
 from tidyhouse.functions.text import strip_controls
 from tidyhouse.operators.versions import latest_versions
+from tidyhouse.vocabulary import STATUS_CATEGORIES
 
-STATUS_CATEGORIES = ("new", "indeterminate", "done")
 
 
 def _left_value(field: str, value: str) -> Column:

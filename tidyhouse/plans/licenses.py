@@ -14,10 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidyhouse.functions.parse import LOGIN_ATTRIBUTE, last_login, valid_login_values
+from tidyhouse.functions.parse import last_login, valid_login_values
 from tidyhouse.operators.activity import cutoff, idle_days, unarchived_projects
 from tidyhouse.operators.digest import digest
-from tidyhouse.plans.spaces import ADMIN_PERMISSION
+from tidyhouse.vocabulary import ADMIN_PERMISSION, LOGIN_ATTRIBUTE, TRACKER_SEAT_GROUPS
 
 
 def license_groups(user_groups: DataFrame, prefix: str = "stash-") -> DataFrame:
@@ -112,7 +112,6 @@ def user_license_groups(accounts: DataFrame, memberships: DataFrame, user_groups
     )
 
 
-TRACKER_SEAT_GROUPS = ("tracker-software-users", "tracker-desk-agents")
 
 
 def seat_counts_from_accounts(

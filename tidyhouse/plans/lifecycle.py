@@ -20,8 +20,8 @@ from tidyhouse.operators.activity import (
     unarchived_projects,
     unarchived_spaces,
 )
+from tidyhouse.vocabulary import PROJECT_CREATED
 
-PROJECT_CREATED = "Project created"
 PROJECT_COLUMNS = ["project_id", "pkey", "pname", "lead"]
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyhouse.operators.activity import cutoff, last_activity, unarchived_spaces
+from tidyhouse.vocabulary import ADMIN_PERMISSION
 
-ADMIN_PERMISSION = "SETSPACEPERMISSIONS"
 SPACE_COLUMNS = ["space_id", "spacekey", "spacename"]
 
 

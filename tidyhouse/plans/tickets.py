@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 from tidyhouse.functions.text import reminder_text, squash_space, word_tokens
 from tidyhouse.operators.activity import idle_days, unarchived_projects, unarchived_spaces
 from tidyhouse.operators.versions import latest_versions
+from tidyhouse.vocabulary import PROJECT_SUFFIX, REMINDER_PATTERN, SPACE_SUFFIX
 
-PROJECT_SUFFIX = " Project Archive"
-SPACE_SUFFIX = " Space Archive"
-REMINDER_PATTERN = r"^Please, provide an update \[~([^\]]+)\]\z"
 
 
 def is_open(status_category: Column) -> Column:

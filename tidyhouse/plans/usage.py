@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyhouse.functions.parse import attribute, day_month_year, first_tag, month_day_short_year, whole_number
-from tidyhouse.settings import SEAT_TEXTS
+from tidyhouse.vocabulary import SEAT_TEXTS
 
 SEAT_KINDS = ("codehost_users", "tracker_roles", "wiki_users")
 EXPIRY_KINDS = ("codehost_license", "tracker_license")

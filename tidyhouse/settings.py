@@ -13,35 +13,10 @@ import datetime as dt
 import json
 from dataclasses import dataclass, field
 
+from tidyhouse.vocabulary import CHAT_ROUTES
+
 UTC = dt.timezone.utc
 
-# Words of the chat bot's routes, tested in this order; the first matching
-# prefix wins and anything else gets the help text.
-CHAT_ROUTES = (
-    ("bitbucket license", "codehost"),
-    ("jira license", "tracker"),
-    ("confluence license", "wiki"),
-    ("license", "all"),
-    ("expiration date", "expiry"),
-)
-
-# Seat-count message texts, by product; the count follows the text.
-SEAT_TEXTS = (
-    ("codehost", "Count of Bitbucket licenses: "),
-    ("tracker-desk", "Count of Jira-Service Desk licenses: "),
-    ("tracker-software", "Count of Jira Software licenses: "),
-    ("wiki", "Count of Confluence licenses: "),
-)
-
-# The combined seat-count answer: wiki, tracker software and code-host counts, in this order.
-COMBINED_SEAT_TEXTS = (
-    "Count of Confluence licenses: ",
-    "\n Count of Jira licenses: ",
-    "\n Count of Bitbucket licenses: ",
-)
-
-# The bot's answer to anything it does not understand; {routes} is the tuple of route words.
-HELP_TEXT = "Not sure what you mean. Try *{routes}*."
 
 
 @dataclass(frozen=True)
