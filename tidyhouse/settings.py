@@ -103,9 +103,10 @@ class RunSettings:
     def from_conf(cls, spark, base: "RunSettings | None" = None) -> "RunSettings":
         """Overlay ``tidyhouse.<field>`` Spark configuration values on ``base``."""
         base = base or cls()
+        conf = {k: v for k, v in spark.conf.getAll.items() if k.startswith("tidyhouse.")}
         changes = {}
         for f in dataclasses.fields(cls):
-            raw = spark.conf.get(f"tidyhouse.{f.name}", None)
+            raw = conf.get(f"tidyhouse.{f.name}")
             if raw is None:
                 continue
             current = getattr(base, f.name)
