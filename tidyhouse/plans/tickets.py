@@ -99,7 +99,8 @@ def archive_ticket_token_matches(projects: DataFrame, spaces: DataFrame, issue_d
     tickets = open_issues(issue_docs, [], wordy).select(
         "issue_id", "key", squash_space(F.col("summary")).alias("norm"), words.alias("tokens")
     )
-    ticket_words = tickets.select("issue_id", "key", "norm", "tokens", F.explode("tokens").alias("token"))
+    # One narrow row per ticket word; the word arrays join back only for the candidate pairs.
+    ticket_words = tickets.select("issue_id", F.explode("tokens").alias("token"))
     freq = ticket_words.groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
     cand_words = candidates.select("kind", "entity_id", F.explode("want_tokens").alias("token"))
     rated = cand_words.join(freq, "token", "left").withColumn("freq", F.coalesce("freq", F.lit(0)))
@@ -107,7 +108,7 @@ def archive_ticket_token_matches(projects: DataFrame, spaces: DataFrame, issue_d
         F.min_by("token", F.struct("freq", "token")).alias("token"), F.min("freq").alias("min_freq")
     ).where(F.col("min_freq") > 0)
     probe = rarest.join(candidates.select("kind", "entity_id", "want_tokens", "wanted"), ["kind", "entity_id"])
-    pairs = probe.join(ticket_words, "token")
+    pairs = probe.join(ticket_words, "token").join(tickets, "issue_id")
     pairs = pairs.where(F.size(F.array_except("want_tokens", "tokens")) == 0)
     return pairs.select(
         "kind", "entity_id", F.col("key").alias("ticket_key"), (F.col("norm") == F.col("wanted")).alias("exact")
