@@ -1,30 +1,16 @@
 """Chunked digests: many lines, a bounded number per message.
 
-The lines get a global ordinal without funnelling them through one task:
-a range sort balances them across partitions, each partition numbers its own
-rows, and a tiny per-partition count table turns local numbers into global
-ones. Chunks then hold at most ``max_lines`` lines, so no message row grows
-with the data.
+The lines get a global ordinal without funnelling them through one task, and
+chunks then hold at most ``max_lines`` lines, so no message row grows with the
+data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def with_ordinal(df: DataFrame, order: list[str], name: str = "ordinal") -> DataFrame:
-    """Add a 0-based global position of each row in ``order`` (which must be a total order)."""
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
-    )
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_part", "_offset")
-    out = local.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_part", "_local", "_offset")
+from tidyhouse.operators.ordinal import with_ordinal
 
 
 def digest(lines: DataFrame, line: Column, order: list[str], heading: str, max_lines: int) -> DataFrame:

@@ -1,13 +1,14 @@
 """Writers for results, reports, actions and messages.
 
-Action and message tables are partitioned by ``run_id`` and written with
-dynamic partition overwrite, so repeating a run replaces its own rows and
-never touches other runs. Task retries are harmless because Spark commits
+Action and message tables are partitioned by ``run_id``, one folder per
+run, so repeating a run replaces its own rows and never touches other runs. Task retries are harmless because Spark commits
 output files per job.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,14 +42,8 @@ def write_report_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_run_partition(df: DataFrame, path: str, run_id: str, fmt: str = "parquet") -> None:
     """Write ``df`` as the ``run_id`` partition of the table at ``path``.
 
-    An earlier write of the same run is replaced; other runs stay as they are.
+    An earlier write of the same run is replaced, also by a run without rows; other runs stay as they are.
     """
-    out = df if "run_id" in df.columns else df.withColumn("run_id", F.lit(run_id))
-    out = out.where(F.col("run_id") == F.lit(run_id))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .format(fmt)
-        .save(path)
-    )
+    if "run_id" in df.columns:
+        df = df.where(F.col("run_id") == F.lit(run_id)).drop("run_id")
+    df.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/run_id={quote(run_id, safe=' ')}")

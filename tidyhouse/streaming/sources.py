@@ -15,12 +15,13 @@ def read_landed(
     max_files: int | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Files matching ``pattern`` in ``folder`` as a stream with the declared schema of ``name``.
+    """Files, or folders of files, matching ``pattern`` in ``folder`` as a stream with the declared schema of ``name``.
 
     ``fmt`` is the landed file format: Parquet, or JSON Lines as an event log
     is often written (one event object per line).
     """
-    reader = spark.readStream.schema(schema_of(name)).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema_of(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.format(fmt).load(folder)
+    # Spark streams a single file only if its path is a glob; braces make it one.
+    return reader.format(fmt).load(f"{folder.rstrip('/')}/{{{pattern}}}")
