@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyhouse.llm.language import fit_languages, identify_languages
+from tidyhouse.llm.mixing import mix_sources
 from tidyhouse.llm.near_dedup import near_duplicates
+from tidyhouse.llm.packing import pack
 from tidyhouse.llm.quality import fit_quality, score_quality
 from tidyhouse.llm.staging import read_table
+from tidyhouse.llm.url_filter import ALLOW, BLOCK, judge_urls
+
+URL_RULES = [
+    ("com/", ALLOW),
+    ("example.com/en/", BLOCK),
+    ("www.example.com/en/", ALLOW),
+    ("net/es/", BLOCK),
+    ("net/fr/", BLOCK),
+]
+
+
+def default_tokenizer() -> str:
+    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def _fold(doc_id: str, folds: int) -> Column:
@@ -41,3 +59,21 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 3, 1, 2 in turn, takes from every document."""
+    mix = mix_sources(read_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+    taken = (F.col("size") * F.size("shards")).alias("taken")
+    return mix.select(F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target", taken, "shards")
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 1024 tokens."""
+    return pack(read_table(spark, tables_dir, "documents"), default_tokenizer()).drop("ids")
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages may be used, by their address."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).drop("url")
