@@ -12,7 +12,8 @@ from tidyhouse.llm.mixing import mix_sources
 from tidyhouse.llm.near_dedup import near_duplicates
 from tidyhouse.llm.packing import pack
 from tidyhouse.llm.quality import fit_quality, score_quality
-from tidyhouse.llm.staging import read_table
+from tidyhouse.llm.quality_rules import apply_rules, safe_cutoffs, text_counts
+from tidyhouse.llm.staging import read_table, stage
 from tidyhouse.llm.url_filter import ALLOW, BLOCK, judge_urls
 
 URL_RULES = [
@@ -77,3 +78,12 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages may be used, by their address."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES).drop("url")
+
+
+def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts that the rules use."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    counts = stage(text_counts(documents), "text-counts")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
+    verdicts = apply_rules(counts, safe_cutoffs(counts.join(labels, "doc_id")))
+    return verdicts.drop("n_capitals", "n_lines")
