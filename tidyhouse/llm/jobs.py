@@ -14,6 +14,7 @@ from tidyhouse.llm.packing import pack
 from tidyhouse.llm.quality import fit_quality, score_quality
 from tidyhouse.llm.quality_rules import apply_rules, safe_cutoffs, text_counts
 from tidyhouse.llm.staging import read_table, stage
+from tidyhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tidyhouse.llm.url_filter import ALLOW, BLOCK, judge_urls
 
 URL_RULES = [
@@ -87,3 +88,13 @@ def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
     verdicts = apply_rules(counts, safe_cutoffs(counts.join(labels, "doc_id")))
     return verdicts.drop("n_capitals", "n_lines")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents is held out from training."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    held_out = _fold("doc_id", 3) == 1
+    scored = score_toxicity(documents, fit_toxicity(documents.join(labels, "doc_id").where(~held_out)))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", predicted)
