@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidyhouse.llm.language import fit_languages, identify_languages
 from tidyhouse.llm.mixing import mix_sources
 from tidyhouse.llm.near_dedup import near_duplicates
+from tidyhouse.llm.nearest import nearest
 from tidyhouse.llm.packing import pack
 from tidyhouse.llm.quality import fit_quality, score_quality
 from tidyhouse.llm.quality_rules import apply_rules, safe_cutoffs, text_counts
@@ -98,3 +99,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_toxicity(documents, fit_toxicity(documents.join(labels, "doc_id").where(~held_out)))
     predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", predicted)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
