@@ -52,7 +52,8 @@ def _block_nearest(table: pa.Table, k: int) -> pa.Table:
     keep, found = max(10 * k, int(RERANKED_SHARE * len(rows))), []
     for q in queries if len(rows) else []:
         footrule = np.abs(places - place[q]).sum(axis=1, dtype=np.int32)
-        near = np.argpartition(footrule, keep)[:keep] if keep < len(rows) else np.arange(len(rows))
+        # Rows as far as the last one kept stay too, so equal vectors are never told apart by chance.
+        near = np.flatnonzero(footrule <= np.partition(footrule, keep)[keep]) if keep < len(rows) else np.arange(len(rows))
         near = rows[near][ids[rows[near]] != ids[q]]
         score = np.einsum("ij,j->i", x[near], x[q])
         best = np.lexsort((ids[near], -score))[:k]
@@ -74,7 +75,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     if common is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     vectors = vectors.where(F.size("embedding") == common["n"])
-    drawn = vectors.orderBy(F.xxhash64("embedding"), "vec_id").select("embedding").limit(20 * PIVOTS).collect()
+    drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding").limit(20 * PIVOTS).collect()
     pivots = np.unique(np.array([r["embedding"] for r in drawn], np.float64), axis=0)
     pivots = np.random.default_rng(3).permutation(pivots)[:PIVOTS]
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)

@@ -145,7 +145,8 @@ def fit(labelled: DataFrame, lower: bool = True, sample_rows: int = 3000) -> Ngr
     share = F.lit(0.0)
     for label, size in sizes.items():
         share = F.when(F.col("label") == F.lit(label), sample_rows / len(sizes) / size).otherwise(share)
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    # A text drawn comes with all its copies, of which one is enough.
+    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).distinct()
     rows = drawn.mapInArrow(
         lambda b: _sample_features(b, lower), f"label {kind}, feature array<int>, n array<long>"
     ).collect()
