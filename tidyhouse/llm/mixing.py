@@ -18,7 +18,7 @@ from tidyhouse.operators.ordinal import with_ordinal
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Sources up to this number are sent to every executor; more are joined by shuffling.
-BROADCAST_SOURCES = 50_000
+BROADCAST_SOURCES = 10_000
 
 
 def source_targets(sizes: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
@@ -112,6 +112,13 @@ def shard_quotas(blocks: DataFrame, levels: int, seed: int) -> DataFrame:
     return ends.groupBy("place").agg(F.array_sort(F.collect_list("end")).alias("ends"))
 
 
+def _shards(place: Column, block_words: int, most: int) -> Column:
+    """The shard of each time a document is taken, from its place in its source and the source's plan."""
+    begins = F.transform(F.sequence(F.lit(0), F.lit(most - 1)), lambda i: i * F.col("source_size") + place)
+    taken = F.filter(begins, lambda at: at + F.col("size") / 2 < F.col("target"))
+    return F.transform(taken, lambda at: F.size(F.filter("ends", lambda end: end <= F.floor(at / block_words))))
+
+
 def mix_sources(
     documents: DataFrame,
     weights: list[float] = (3.0, 1.0, 2.0),
@@ -126,26 +133,36 @@ def mix_sources(
     Returns ``row`` (the document's columns), ``size`` (its words), ``source_size``,
     ``target`` (its source's, in words) and ``shards``, one entry for each time
     the document is taken. Null texts have no words; they and empty ones may be
-    taken but add nothing. Repeated rows count each. Whole documents are taken,
-    so a source misses its target by at most half a document.
+    taken but add nothing. Whole documents are taken, so a source misses its
+    target by at most half a document. Rows equal in every column count each, but are taken equally often.
+
+    Only sizes and hashes are ordered. A source's plan names the hashes at which
+    its next shard begins, and each document finds its shards there by its own hash.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = documents.select(F.struct("*").alias("row"), "source", size.alias("size"), F.xxhash64(F.lit(seed), *documents.columns).alias("turn"))
-    placed = with_ordinal(rows.withColumn("_null", F.col("source").isNull()), ["_null", "source", "turn"], total_of="size")
-    placed = stage(placed.drop("_null", "ordinal", "turn"), "placed")
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+    turn = F.xxhash64(F.lit(seed), *documents.columns).alias("turn")
+    sized = documents.select("source", size, turn).withColumn("_null", F.col("source").isNull())
+    placed = stage(with_ordinal(sized, ["_null", "source", "turn"], total_of="size").drop("_null", "ordinal"), "placed")
     sizes = stage(placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("total_before").alias("first")), "sources")
     targets = stage(source_targets(sizes, list(weights), share, most), "targets")
     quotas = shard_quotas(targets.select("place", (F.floor(F.col("target") / block_words) + 1).alias("n")), levels, seed)
     plan = stage(targets.join(quotas, "place").withColumnRenamed("source", "_source").drop("place"), "mix-plan")
-    if plan.count() <= BROADCAST_SOURCES:
-        plan = F.broadcast(plan)
-    mixed = placed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-    begins = F.transform(
-        F.sequence(F.lit(0), F.lit(most - 1)), lambda i: i * F.col("source_size") + F.col("total_before") - F.col("first")
+    few = plan.count() <= BROADCAST_SOURCES
+    sent = F.broadcast if few else lambda table: table
+    same_source = F.col("source").eqNullSafe(F.col("_source"))
+    shards = _shards(F.col("total_before") - F.col("first"), block_words, most).alias("shards")
+    # Neighbours share their shards, so a source has a few steps for every shard.
+    steps = (
+        placed.join(sent(plan), same_source)
+        .select("_source", "source_size", "target", "turn", shards)
+        .groupBy("_source", "source_size", "target", "shards")
+        .agg(F.min("turn").alias("turn"))
+        .groupBy("_source", "source_size", "target")
+        .agg(F.array_sort(F.collect_list(F.struct("turn", "shards"))).alias("steps"))
     )
-    taken = F.filter(begins, lambda at: at + F.col("size") / 2 < F.col("target"))
-    shard = lambda at: F.size(F.filter("ends", lambda end: end <= F.floor(at / block_words)))
-    return mixed.select("row", "size", "source_size", "target", F.transform(taken, shard).alias("shards"))
+    rows = documents.select(F.struct("*").alias("row"), "source", size, turn)
+    here = F.element_at(F.filter("steps", lambda step: step["turn"] <= F.col("turn")), -1)["shards"]
+    return rows.join(sent(stage(steps, "mix-steps")), same_source).select("row", "size", "source_size", "target", here.alias("shards"))
 
 
 def mixed_documents(mix: DataFrame, seed: int = 11) -> DataFrame:
