@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tidyhouse.llm.ngram_model import NgramModel, fit, with_prediction
 from tidyhouse.llm.staging import stage
 
+#: Sites up to this number are sent to every executor; more are joined by shuffling.
+BROADCAST_SITES = 100_000
+
 
 def fit_quality(labelled: DataFrame, sample_rows: int = 3000) -> NgramModel | None:
     """A classifier from ``labelled(text, quality)``, where quality is 1 for good text and 0 for poor."""
@@ -58,6 +61,8 @@ def score_quality(documents: DataFrame, model: NgramModel | None, host: str, pat
         F.col("_path").alias("_p"),
         ((F.col("good") + k_path * F.col("above")) / (F.col("n") + k_path)).alias("site"),
     )
+    if paths.count() <= BROADCAST_SITES:
+        sites = F.broadcast(sites)
     joined = judged.join(sites, F.col("_host").eqNullSafe(F.col("_h")) & F.col("_path").eqNullSafe(F.col("_p")))
     # The classifier learned from as many good as poor texts, so its odds are evidence free of any prior; the
     # site's odds count relative to the corpus.
