@@ -75,14 +75,13 @@ class NgramModel:
         return _softmax((x @ self.weights + self.bias) / self.temperature)
 
 
-def _follow_the_leader(x, y, classes: int, rng, alpha=2.0, beta=1.0, l1=2e-3, l2=1e-3, epochs=12):
-    """Weights after ``epochs`` over the rows in random order, 16 rows a step."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+def _follow_the_leader(x, y, taught, classes: int, rng, alpha=2.0, beta=1.0, l1=2e-3, l2=1e-3, epochs=12):
+    """Weights after ``epochs`` over the ``taught`` rows in random order, 16 rows a step; the last column of ``x`` is 1."""
     z, n = np.zeros((x.shape[1], classes), np.float32), np.zeros((x.shape[1], classes), np.float32)
     w = np.zeros_like(z)
     for _ in range(epochs):
-        order = rng.permutation(len(x))
-        for at in range(0, len(x), 16):
+        order = taught[rng.permutation(len(taught))]
+        for at in range(0, len(order), 16):
             rows = order[at : at + 16]
             error = _softmax(x[rows] @ w)
             error[np.arange(len(rows)), y[rows]] -= 1
@@ -112,8 +111,8 @@ def _sample_features(batches: Iterator[pa.RecordBatch], lower: bool) -> Iterator
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(1).slice(at, len(texts)),
-                    pa.array([f.astype(np.int32) for f in filled], pa.list_(pa.int32())),
-                    pa.array([row[f] for row, f in zip(counts, filled)], pa.list_(pa.int64())),
+                    pa.array([f.astype(np.int32).tobytes() for f in filled], pa.binary()),
+                    pa.array([row[f].astype(np.int32).tobytes() for row, f in zip(counts, filled)], pa.binary()),
                 ],
                 ["label", "feature", "n"],
             )
@@ -148,19 +147,20 @@ def fit(labelled: DataFrame, lower: bool = True, sample_rows: int = 3000) -> Ngr
     # A text drawn comes with all its copies, of which one is enough.
     drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).distinct()
     rows = drawn.mapInArrow(
-        lambda b: _sample_features(b, lower), f"label {kind}, feature array<int>, n array<long>"
+        lambda b: _sample_features(b, lower), f"label {kind}, feature binary, n binary"
     ).collect()
     rows.sort(key=lambda r: (str(r["label"]), r["feature"], r["n"]))
     classes = sorted({r["label"] for r in rows}) or [max(sizes, key=sizes.get)]
-    counts = np.zeros((len(rows), FEATURES), np.float32)
+    x, y = np.ones((len(rows), FEATURES + 1), np.float32), np.array([classes.index(r["label"]) for r in rows], np.int64)
     for i, r in enumerate(rows):
-        counts[i, r["feature"]] = r["n"]
-    x, y = _weighted(counts, idf), np.array([classes.index(r["label"]) for r in rows], np.int64)
+        counts = np.zeros((1, FEATURES), np.float32)
+        counts[0, np.frombuffer(r["feature"], np.int32)] = np.frombuffer(r["n"], np.int32)
+        x[i, :-1] = _weighted(counts, idf)[0]
     rng = np.random.default_rng(7)
     order = rng.permutation(len(x))
     held, taught = order[: len(x) // 5], order[len(x) // 5 :]
-    weights, bias = _follow_the_leader(x[taught], y[taught], len(classes), rng)
-    scores, temperature = x[held] @ weights + bias, 1.0
+    weights, bias = _follow_the_leader(x, y, taught, len(classes), rng)
+    scores, temperature = x[held, :-1] @ weights + bias, 1.0
     if len(held):
         loss = lambda t: -np.log(_softmax(scores / t)[np.arange(len(held)), y[held]] + 1e-9).mean()
         temperature = float(min(np.geomspace(0.2, 5, 40), key=loss))
