@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tidyhouse.vocabulary import LOGIN_ATTRIBUTE
 
-# Up to 15 digits keeps epoch milliseconds inside the timestamp range.
-_EPOCH_MILLIS = r"^-?[0-9]{1,15}$"
+_INTEGER = r"^-?[0-9]+\z"
+# Timestamps count microseconds in 64 bits, so milliseconds beyond this have no timestamp.
+_MOST_MILLIS = (2**63 - 1) // 1000
 
 
 def flag(c: Column) -> Column:
@@ -25,9 +26,10 @@ def is_login_attr(a: Column) -> Column:
 
 
 def valid_login_values(attributes: Column) -> Column:
-    """Epoch milliseconds of every readable login attribute, as BIGINT."""
-    ok = F.filter(attributes, lambda a: is_login_attr(a) & a["value"].rlike(_EPOCH_MILLIS))
-    return F.transform(ok, lambda a: a["value"].try_cast("bigint"))
+    """Distinct epoch milliseconds of the readable login attributes, as BIGINT."""
+    ok = F.filter(attributes, lambda a: is_login_attr(a) & a["value"].rlike(_INTEGER))
+    values = F.transform(ok, lambda a: a["value"].try_cast("bigint"))
+    return F.array_distinct(F.filter(values, lambda v: v.between(-_MOST_MILLIS, _MOST_MILLIS)))
 
 
 def last_login(attributes: Column) -> Column:
@@ -37,7 +39,8 @@ def last_login(attributes: Column) -> Column:
 
 def first_tag(body: Column, tag: str) -> Column:
     """The first ``<tag ...>`` opening tag of an HTML text, NULL if there is none."""
-    pattern = rf"(?i)<{tag}(\s[^>]*)?/?>"
+    # A quoted value may hold ">".
+    pattern = rf"""(?i)<{tag}(?:\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+)?/?>"""
     return F.when(body.rlike(pattern), F.regexp_extract(body, pattern, 0))
 
 
@@ -53,8 +56,8 @@ def attribute(tag: Column, name: str) -> Column:
 
 
 def whole_number(text: Column) -> Column:
-    """A text of 1 to 18 decimal digits as BIGINT, else NULL."""
-    return F.when(text.rlike(r"^[0-9]{1,18}$"), text.try_cast("bigint"))
+    """A text of decimal digits as BIGINT, else NULL; so is a number too large for it."""
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def day_month_year(text: Column) -> Column:

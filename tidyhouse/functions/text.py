@@ -13,8 +13,9 @@ def squash_space(c: Column) -> Column:
 
 def word_tokens(c: Column) -> Column:
     """Distinct lower-cased maximal runs of Unicode letters and digits."""
-    parts = F.split(F.lower(c), r"[^\p{L}\p{N}]+")
-    return F.array_distinct(F.filter(parts, lambda t: t != F.lit("")))
+    # Lower-casing first could split a word: some capitals become a letter and a mark.
+    parts = F.filter(F.split(c, r"[^\p{L}\p{Nd}]+"), lambda t: t != F.lit(""))
+    return F.array_distinct(F.transform(parts, lambda t: F.lower(t)))
 
 
 def strip_controls(c: Column) -> Column:

@@ -506,6 +506,22 @@ def ignored_bot_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chat.ignored_bot_mentions(site.x.chat_events, site.s.bot_id)
 
 
+# Answers to applied actions.
+
+
+def _receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/receipts.parquet")
+
+
+def archival_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    site = Site(spark, tables_dir)
+    return archival.archival_digests(_receipts(spark, tables_dir), site.x.issue_docs, site.s)
+
+
+def issue_clone_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return issues.issue_clone_links(_receipts(spark, tables_dir), Site(spark, tables_dir).x.issue_docs)
+
+
 # A whole housekeeping run.
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyhouse.functions.text import form_encode, reminder_text, squash_space
-from tidyhouse.operators.digest import digest
+from tidyhouse.operators.ordinal import with_ordinal
 from tidyhouse.plans.tickets import (
     PROJECT_SUFFIX,
     SPACE_SUFFIX,
@@ -136,29 +136,29 @@ def orphan_space_archival_actions(orphans: DataFrame, tickets: DataFrame, s: Run
 ARCHIVAL_PIPELINES = ("stale_projects", "empty_projects", "stale_spaces", "orphaned_spaces")
 
 
-def archival_digests(action_log: DataFrame, receipts: DataFrame, s: RunSettings) -> DataFrame:
-    """Chat digests of the archive tickets created by a run, ``digest_max_lines`` tickets per message.
+def archival_digests(receipts: DataFrame, issue_docs: DataFrame, s: RunSettings) -> DataFrame:
+    """Chat digests of the archive tickets that each planner run created, ``digest_max_lines`` tickets per message.
 
-    ``action_log`` is the run's action table (``pipeline, target, seq, action,
-    action_id, payload``); ``receipts`` pairs the ``action_id`` of each applied
-    ``create_ticket`` with the ``created_key`` the tracker gave the ticket. Only
-    tickets that were really created reach a digest.
+    ``receipts`` are the tracker's answers to applied actions. A ticket is listed
+    with its present summary and its link; one deleted since is left out.
     """
-    created = action_log.where(
-        (F.col("action") == "create_ticket") & F.col("pipeline").isin(*ARCHIVAL_PIPELINES)
-    ).join(receipts.select("action_id", "created_key"), "action_id")
+    created = receipts.where(
+        (F.col("action") == "create_ticket") & (F.col("http_status") == 201) & F.col("pipeline").isin(*ARCHIVAL_PIPELINES)
+    )
+    created = created.select("run_id", "pipeline", F.col("created_key").alias("key")).distinct()
+    tickets = issue_docs.select("key", "summary", "exported_at").join(created.select("key"), "key", "left_semi")
+    tickets = tickets.groupBy("key").agg(F.max_by(F.coalesce("summary", F.lit("")), "exported_at").alias("summary"))
     head, _, tail = s.ticket_url_template.partition("{key}")
-    line = F.concat(
-        F.get_json_object("payload", "$.text"), F.lit(" - " + head), F.col("created_key"), F.lit(tail)
+    line = F.concat("summary", F.lit(" - " + head), "key", F.lit(tail))
+    run = ["run_id", "pipeline"]
+    lines = with_ordinal(created.join(tickets, "key").select(*run, "key", line.alias("line")), [*run, "key"])
+    starts = lines.groupBy(*run).agg(F.min("ordinal").alias("start"))
+    chunk = F.floor((F.col("ordinal") - F.col("start")) / s.digest_max_lines).cast("int").alias("chunk")
+    chunks = (
+        lines.join(starts, run)
+        .groupBy(*run, chunk)
+        .agg(F.array_sort(F.collect_list(F.struct("ordinal", "line"))).alias("items"))
     )
-    out = None
-    for pipeline in ARCHIVAL_PIPELINES:
-        part = digest(
-            created.where(F.col("pipeline") == pipeline),
-            line,
-            ["target", "action_id"],
-            f"New archive tickets ({pipeline.replace('_', ' ')}):",
-            s.digest_max_lines,
-        ).select(F.lit(pipeline).alias("pipeline"), "chunk", "lines", "text")
-        out = part if out is None else out.unionByName(part)
-    return out
+    title = F.concat(F.lit("New archive tickets ("), F.replace("pipeline", F.lit("_"), F.lit(" ")), F.lit("):\n"))
+    text = F.concat(title, F.array_join("items.line", "\n")).alias("text")
+    return chunks.select(*run, "chunk", F.size("items").alias("lines"), text)

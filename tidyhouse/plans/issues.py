@@ -200,8 +200,8 @@ def issue_export_problems(issue_docs: DataFrame, projects: DataFrame) -> DataFra
     known = projects.select(F.col("project_id").alias("known_id")).distinct()
     v = versions.join(known, versions["project_id"] == known["known_id"], "left")
     prefix = F.concat(F.col("project_key"), F.lit("-"))
-    number = F.substring(F.col("key"), F.length(prefix) + 1, 1 << 20)
-    good_key = F.coalesce(F.col("key").startswith(prefix) & number.rlike(r"^(0|[1-9][0-9]*)$"), F.lit(False))
+    number = F.substr(F.col("key"), F.length(prefix) + 1)
+    good_key = F.coalesce(F.col("key").startswith(prefix) & number.rlike(r"^(0|[1-9][0-9]*)\z"), F.lit(False))
     checks = [
         (F.col("known_id").isNull(), "unknown_project"),
         (~good_key, "bad_key"),
@@ -214,29 +214,19 @@ def issue_export_problems(issue_docs: DataFrame, projects: DataFrame) -> DataFra
     return v.select("issue_id", "exported_at", F.explode(problems).alias("problem"))
 
 
-def clone_action_ids(clone_actions: DataFrame, run_id: str) -> DataFrame:
-    """Clone actions with the ``action_id`` under which an applier records their receipts."""
-    run = F.lit(run_id)
-    ident = F.sha2(F.to_json(F.array(run, F.lit("clones"), F.col("source_key"), F.lit("1"))), 256)
-    return clone_actions.withColumn("action_id", ident)
+def issue_clone_links(receipts: DataFrame, issue_docs: DataFrame) -> DataFrame:
+    """One ``link_issues`` action per copy that was created: the new issue inward, its source outward.
 
-
-def issue_clone_links(clone_actions: DataFrame, receipts: DataFrame) -> DataFrame:
-    """One ``link_issues`` action per copy whose creation is confirmed: new issue inward, source outward.
-
-    ``clone_actions`` carry ``action_id`` (see ``clone_action_ids``); ``receipts``
-    pair it with the ``created_key``. Copies not yet created get no link.
+    ``receipts`` are the tracker's answers to applied actions. Copies or sources
+    that are no longer among the issues get no link, and repeated answers count once.
     """
-    done = clone_actions.join(receipts.select("action_id", "created_key"), "action_id")
-    return done.select(
-        "action_id",
-        F.col("source_key"),
-        F.col("created_key"),
-        F.lit("link_issues").alias("action"),
-        F.col("link_type"),
-        F.col("created_key").alias("inward_key"),
-        F.col("source_key").alias("outward_key"),
+    done = receipts.where("pipeline = 'clones' and action = 'create_issue' and http_status = 201")
+    pairs = done.select(F.col("created_key").alias("inward_key"), F.col("target").alias("outward_key")).distinct()
+    keys = issue_docs.select("key")
+    found = pairs.join(keys, F.col("inward_key") == F.col("key"), "left_semi").join(
+        keys, F.col("outward_key") == F.col("key"), "left_semi"
     )
+    return found.select(F.lit("link_issues").alias("action"), F.lit("includes").alias("link_type"), "inward_key", "outward_key")
 
 
 def merge_current_issues(current: DataFrame | None, export: DataFrame) -> DataFrame:

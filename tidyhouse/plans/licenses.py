@@ -206,7 +206,7 @@ def duplicate_directory_accounts(accounts: DataFrame) -> DataFrame:
     ).where(F.size("directories") >= 2)
 
 
-_DECIMAL = r"^-?[0-9]+$"
+_DECIMAL = r"^-?[0-9]+\z"
 
 
 def account_problems(accounts: DataFrame) -> DataFrame:
