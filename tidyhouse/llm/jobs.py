@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyhouse.llm.fill_middle import fill_in_middle, original_text
 from tidyhouse.llm.language import fit_languages, identify_languages
+from tidyhouse.llm.manifest import folded, inclusion_proofs, path_digest, record_digest
 from tidyhouse.llm.mixing import mix_sources
 from tidyhouse.llm.near_dedup import near_duplicates
 from tidyhouse.llm.nearest import nearest
 from tidyhouse.llm.packing import pack
 from tidyhouse.llm.quality import fit_quality, score_quality
 from tidyhouse.llm.quality_rules import apply_rules, safe_cutoffs, text_counts
+from tidyhouse.llm.simhash import similar_prints
 from tidyhouse.llm.staging import read_table, stage
 from tidyhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tidyhouse.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -104,3 +108,39 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof that it belongs to the corpus, and whether it holds for the text as it may have been altered.
+
+    For every fifth document or so, the text that is checked has its capitals A-Z in lower case.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = documents.select(
+        "doc_id",
+        "source",
+        record_digest(*fields, F.col("text")).alias("leaf"),
+        F.when(_fold("doc_id", 5) == 0, record_digest(*fields, small)).alias("altered"),
+    )
+    proofs = inclusion_proofs(leaves, F.col("leaf"), "source", "doc_id")
+    root = folded(F.coalesce("row.altered", "leaf"), F.col("path")).alias("folded_root")
+    return proofs.select(
+        "row.doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), root
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document rearranged for filling gaps, and of the text rebuilt from that."""
+    moved = fill_in_middle(read_table(spark, tables_dir, "documents"))
+    restored = original_text(F.col("output"), F.col("form"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def similar_fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of documents with similar ones."""
+    return similar_prints(read_table(spark, tables_dir, "documents"))
