@@ -5,7 +5,7 @@ import duckdb
 import pytest
 
 from tidyhouse.session import build_session
-from tidyhouse.sources.schemas import EXPORT_TABLES
+from tidyhouse.sources.schemas import ALL_TABLES
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +38,7 @@ def sf0001(data_root):
 def duck_views(tables_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in EXPORT_TABLES:
+    for name in ALL_TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -8,7 +8,7 @@ import pytest
 
 from tests.tables import table
 from tidyhouse import jobs
-from tidyhouse.sources.schemas import EXPORT_TABLES
+from tidyhouse.sources.schemas import ALL_TABLES, EXPORT_TABLES
 
 # Jobs whose result has fixed rows even without data.
 FIXED_ROWS = {"seat_counts_from_accounts": 4, "housekeeping_overview": 11, "typed_exports_load": len(EXPORT_TABLES)}
@@ -21,7 +21,7 @@ JOBS = sorted(
 @pytest.fixture(scope="module")
 def empty_dir(spark):
     d = tempfile.mkdtemp(prefix="empty-exports-")
-    for name in EXPORT_TABLES:
+    for name in ALL_TABLES:
         table(spark, name, []).write.parquet(os.path.join(d, f"{name}.parquet"))
     return d
 

@@ -12,6 +12,7 @@ from tests.tables import AS_OF, ago, issue, table
 from tidyhouse.plans import issues
 from tidyhouse.sources import sinks
 from tidyhouse.sources.exports import Exports
+from tidyhouse.sources.kept import KeptTable
 from tidyhouse.sources.typed import load_typed_exports, typed
 
 
@@ -77,9 +78,13 @@ def test_current_issues_upsert_is_idempotent_and_order_free(spark):
     def rows(df):
         return sorted(tuple(r) for r in df.drop("export_times").collect())
 
-    once = issues.merge_current_issues(issues.merge_current_issues(None, first), second)
-    twice = issues.merge_current_issues(once, second)
-    reverse = issues.merge_current_issues(issues.merge_current_issues(None, second), first)
+    def merged(*exports):
+        current = KeptTable(spark, tempfile.mkdtemp(), issues.CURRENT_ISSUES)
+        for export in exports:
+            current.replace(issues.merge_current_issues(current.read(), export))
+        return current.read()
+
+    once, twice, reverse = merged(first, second), merged(first, second, second), merged(second, first)
     assert rows(once) == rows(twice) == rows(reverse)
     state = {r.issue_id: (r.status_category, r.versions) for r in once.collect()}
     assert state == {1: ("done", 2), 2: ("new", 1), 3: ("new", 1)}

@@ -37,6 +37,18 @@ def last_login(attributes: Column) -> Column:
     return F.timestamp_millis(F.array_max(valid_login_values(attributes)))
 
 
+def json_body(body: Column, kind: str) -> Column:
+    """``body`` read as the array or struct type ``kind``; NULL unless all of it is one JSON text of that form.
+
+    Values of another JSON type than the declared one become NULL, so a quoted number is no number.
+    """
+    opening = "[" if kind.startswith("array") else "{"
+    # Text after the value breaks the list, and a second value becomes its second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    whole = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(F.ltrim(F.translate(body, "\t\r\n", "   ")).startswith(opening) & whole, F.from_json(body, kind))
+
+
 def first_tag(body: Column, tag: str) -> Column:
     """The first ``<tag ...>`` opening tag of an HTML text, NULL if there is none."""
     # A quoted value may hold ">".

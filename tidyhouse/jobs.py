@@ -18,11 +18,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyhouse.plans import archival, chat, housekeeping, issues, licenses, lifecycle, spaces, tickets, usage
+from tidyhouse.plans import archival, chat, housekeeping, issues, license_facts, licenses, lifecycle, receipts, spaces, tickets, usage
 from tidyhouse.session import fresh_path
 from tidyhouse.settings import RunSettings
 from tidyhouse.sources import typed
 from tidyhouse.sources.exports import Exports
+from tidyhouse.sources.kept import KeptTable
 from tidyhouse.streaming import chat_replies, latest_usage
 
 
@@ -36,6 +37,11 @@ class Site:
         self.x = Exports(spark, tables_dir)
         self.s = RunSettings.from_conf(spark)
 
+    @cached_property
+    def state_dir(self) -> str:
+        """Where this site's kept tables are."""
+        return self.s.state_dir.rstrip("/") or fresh_path(self.spark, "state")
+
     # Projects and spaces.
 
     @cached_property
@@ -89,6 +95,10 @@ class Site:
     def orphan_actions(self) -> DataFrame:
         return archival.orphan_space_archival_actions(self.orphaned_spaces, self.planner_tickets, self.s)
 
+    @cached_property
+    def applied_actions(self) -> DataFrame:
+        return receipts.applied_actions(self.x.receipts, self.x.issue_docs)
+
     # Licenses.
 
     @cached_property
@@ -118,6 +128,10 @@ class Site:
 
     # Seats and expiry.
 
+    @cached_property
+    def timed_values(self) -> DataFrame:
+        return license_facts.values_from_responses(self.x.snapshots)
+
     @cached_property
     def license_usage(self) -> DataFrame:
         return usage.license_usage(self.x.snapshots)
@@ -378,7 +392,10 @@ def issue_field_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def issue_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return issues.issue_current_state(Site(spark, tables_dir).x.issue_docs)
+    """The kept table of current issues, with this folder's export merged into it."""
+    site = Site(spark, tables_dir)
+    table = KeptTable(spark, f"{site.state_dir}/current-issues", issues.CURRENT_ISSUES)
+    return table.replace(issues.merge_current_issues(table.read(), site.x.issue_docs)).drop("export_times")
 
 
 def issue_export_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,6 +452,18 @@ def seat_growth_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.seat_growth_monthly(Site(spark, tables_dir).license_usage)
 
 
+def seat_limit_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    site = Site(spark, tables_dir)
+    history = usage.seat_history_daily(site.license_usage)
+    return usage.seat_limit_forecast(history, site.x.snapshots, site.s.as_of, site.s.forecast_window_days)
+
+
+def license_fact_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kept history of seat counts and expiry dates, with this folder's responses landed."""
+    site = Site(spark, tables_dir)
+    return license_facts.LicenseFacts(spark, f"{site.state_dir}/license-facts").land(site.x.snapshots, site.s.run_id)
+
+
 def latest_usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-usage table kept by the streaming job over landed service responses."""
     Site(spark, tables_dir)
@@ -463,11 +492,13 @@ def chat_command_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replies produced by the streaming job over the landed event log (run until caught up)."""
     site = Site(spark, tables_dir)
     base = fresh_path(spark, "chat-replies")
+    facts = license_facts.LicenseFacts(spark, f"{site.state_dir}/license-facts")
+    facts.land(site.x.snapshots, site.s.run_id)
     return chat_replies.run_chat_replies(
         spark,
         tables_dir,
         "chat_events.parquet",
-        lambda: Exports(spark, tables_dir).snapshots,
+        facts.periods,
         f"{base}/messages",
         f"{base}/checkpoint",
         site.s,
@@ -477,22 +508,22 @@ def chat_command_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_command_replies_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replies to the whole landed event log in one batch run."""
     site = Site(spark, tables_dir)
-    return chat.chat_command_replies(site.x.chat_events, site.x.snapshots, site.s)
+    return chat.chat_command_replies(site.x.chat_events, site.timed_values, site.s)
 
 
 def chat_command_replies_first_per_poll(spark: SparkSession, tables_dir: str) -> DataFrame:
     site = Site(spark, tables_dir)
-    return chat.chat_command_replies_first_per_poll(site.x.chat_events, site.x.snapshots, site.s)
+    return chat.chat_command_replies_first_per_poll(site.x.chat_events, site.timed_values, site.s)
 
 
 def slash_license_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     site = Site(spark, tables_dir)
-    return chat.slash_license_replies(site.x.chat_events, site.x.snapshots, site.s)
+    return chat.slash_license_replies(site.x.chat_events, site.timed_values, site.s)
 
 
 def chat_command_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     site = Site(spark, tables_dir)
-    replies = chat.chat_command_replies(site.x.chat_events, site.x.snapshots, site.s, keep=("event_ts",))
+    replies = chat.chat_command_replies(site.x.chat_events, site.timed_values, site.s, keep=("event_ts",))
     return chat.chat_command_volume(replies)
 
 
@@ -509,17 +540,19 @@ def ignored_bot_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Answers to applied actions.
 
 
-def _receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/receipts.parquet")
+def archival_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The issue that each applied create action created."""
+    return Site(spark, tables_dir).applied_actions
 
 
 def archival_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     site = Site(spark, tables_dir)
-    return archival.archival_digests(_receipts(spark, tables_dir), site.x.issue_docs, site.s)
+    return archival.archival_digests(site.applied_actions, site.x.issue_docs, site.s)
 
 
 def issue_clone_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return issues.issue_clone_links(_receipts(spark, tables_dir), Site(spark, tables_dir).x.issue_docs)
+    site = Site(spark, tables_dir)
+    return issues.issue_clone_links(site.applied_actions, site.x.issue_docs)
 
 
 # A whole housekeeping run.

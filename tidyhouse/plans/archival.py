@@ -91,7 +91,8 @@ def space_archival_actions(stale: DataFrame, tickets: DataFrame, s: RunSettings)
     """A reminder on the open archive ticket of each stale space, or a new ticket for its first admin.
 
     ``stale`` has ``space_id, spacekey, spacename, usernames`` (sorted). Spaces
-    have no reminder limit and no archival step.
+    have no reminder limit and no archival step. A new ticket names all admins in copy
+    when there are several.
     """
     c = _space_candidates(stale.withColumn("first_admin", F.get("usernames", 0)))
     first = first_matches(c, tickets, ["space_id"])
@@ -100,6 +101,10 @@ def space_archival_actions(stale: DataFrame, tickets: DataFrame, s: RunSettings)
     summary = F.concat("spacename", F.lit(SPACE_SUFFIX))
     has_ticket = F.col("ticket_key").isNotNull()
     create = ~has_ticket
+    nobody = F.array().cast("array<string>")
+    cc = F.when(create & (F.size("usernames") >= 2), F.col("usernames")).otherwise(nobody)
+    named = F.array_join(F.transform(cc, lambda name: F.concat(F.lit("[~"), name, F.lit("]"))), ", ")
+    copied = F.when(F.size(cc) > 0, F.concat(F.lit("\nCC:"), named)).otherwise(F.lit(""))
     return joined.select(
         F.col("spacekey").alias("target"),
         F.when(has_ticket, "add_comment").otherwise("create_ticket").alias("action"),
@@ -107,8 +112,8 @@ def space_archival_actions(stale: DataFrame, tickets: DataFrame, s: RunSettings)
         F.when(create, F.col("first_admin")).alias("assignee"),
         F.when(has_ticket, reminder_text(s.reminder_text, F.col("first_admin"))).otherwise(summary).alias("text"),
         F.when(create, url).alias("url"),
-        F.when(create, F.when(F.size("usernames") >= 2, F.col("usernames")).otherwise(F.array().cast("array<string>"))).alias("cc"),
-        F.when(create, F.concat(F.lit(s.space_ticket_detail + " "), F.col("spacename"), F.lit(" "), url)).alias(
+        cc.alias("cc"),
+        F.when(create, F.concat(F.lit(s.space_ticket_detail + " "), F.col("spacename"), F.lit(" "), url, copied)).alias(
             "description"
         ),
     )
@@ -136,22 +141,23 @@ def orphan_space_archival_actions(orphans: DataFrame, tickets: DataFrame, s: Run
 ARCHIVAL_PIPELINES = ("stale_projects", "empty_projects", "stale_spaces", "orphaned_spaces")
 
 
-def archival_digests(receipts: DataFrame, issue_docs: DataFrame, s: RunSettings) -> DataFrame:
+def archival_digests(applied: DataFrame, issue_docs: DataFrame, s: RunSettings) -> DataFrame:
     """Chat digests of the archive tickets that each planner run created, ``digest_max_lines`` tickets per message.
 
-    ``receipts`` are the tracker's answers to applied actions. A ticket is listed
-    with its present summary and its link; one deleted since is left out.
+    ``applied`` comes from ``receipts.applied_actions``, so an action that was tried again
+    gives one line. A ticket is listed with its present summary and its link; one deleted
+    since is left out.
     """
-    created = receipts.where(
-        (F.col("action") == "create_ticket") & (F.col("http_status") == 201) & F.col("pipeline").isin(*ARCHIVAL_PIPELINES)
+    created = applied.where(
+        (F.col("action") == "create_ticket") & F.col("pipeline").isin(*ARCHIVAL_PIPELINES) & F.col("exported")
     )
-    created = created.select("run_id", "pipeline", F.col("created_key").alias("key")).distinct()
+    created = created.select("run_id", "pipeline", F.col("created_key").alias("key"), "target", "seq")
     tickets = issue_docs.select("key", "summary", "exported_at").join(created.select("key"), "key", "left_semi")
     tickets = tickets.groupBy("key").agg(F.max_by(F.coalesce("summary", F.lit("")), "exported_at").alias("summary"))
     head, _, tail = s.ticket_url_template.partition("{key}")
     line = F.concat("summary", F.lit(" - " + head), "key", F.lit(tail))
     run = ["run_id", "pipeline"]
-    lines = with_ordinal(created.join(tickets, "key").select(*run, "key", line.alias("line")), [*run, "key"])
+    lines = with_ordinal(created.join(tickets, "key").select(*run, "key", "target", "seq", line.alias("line")), [*run, "key", "target", "seq"])
     starts = lines.groupBy(*run).agg(F.min("ordinal").alias("start"))
     chunk = F.floor((F.col("ordinal") - F.col("start")) / s.digest_max_lines).cast("int").alias("chunk")
     chunks = (

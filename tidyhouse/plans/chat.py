@@ -2,7 +2,8 @@
 
 The same functions serve a batch replay of the landed event log and each
 micro-batch of the streaming job (``tidyhouse.streaming.chat_replies``), so
-both give the same rows. Redelivered copies of an event are dropped after the
+both give the same rows. ``facts`` are timed seat counts and expiry dates
+(``tidyhouse.plans.license_facts``). Redelivered copies of an event are dropped after the
 cheap per-row filters, on the narrow projected rows.
 """
 
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tidyhouse.functions.text import strip_space
 from tidyhouse.operators.asof import asof_latest
-from tidyhouse.plans.usage import SUMMARY_PRODUCTS, license_expiry_days, license_usage
+from tidyhouse.plans.license_facts import EXPIRY_FACTS, SEAT_FACTS
 from tidyhouse.settings import RunSettings
-from tidyhouse.vocabulary import COMBINED_SEAT_TEXTS, HELP_TEXT, MENTION, SEAT_TEXTS
+from tidyhouse.vocabulary import COMBINED_SEAT_TEXTS, HELP_TEXT, SEAT_TEXTS
 
-FACT_COLUMNS = [c for c, _ in SUMMARY_PRODUCTS] + ["codehost_expiry", "tracker_expiry"]
+FACT_COLUMNS = [*SEAT_FACTS, *EXPIRY_FACTS.values()]
 
 
 def distinct_events(events: DataFrame, columns: list[str]) -> DataFrame:
@@ -36,20 +37,24 @@ def chat_event_dedup(events: DataFrame) -> DataFrame:
     return events.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _mention_id(text: Column) -> Column:
-    return F.when(text.rlike(MENTION), F.regexp_extract(text, MENTION, 1))
+def _mention(bot_id: str) -> str:
+    """How a message names the bot."""
+    return f"<@{bot_id}>"
+
+
+def _command(text: Column, bot_id: str) -> Column:
+    """What follows the mention on the first line of a text that starts with it."""
+    rest = F.substr(text, F.lit(len(_mention(bot_id)) + 1))
+    return strip_space(F.substring_index(rest, "\n", 1))
 
 
 def direct_mentions(events: DataFrame, bot_id: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Messages without subtype whose text starts by mentioning the bot; ``command`` is the rest of the first line."""
     text = F.col("text")
     hits = events.where(
-        (F.col("type") == "message") & ~F.col("has_subtype") & text.isNotNull() & (_mention_id(text) == bot_id)
-    )
-    rows = hits.select(
-        "event_id", "instance", "poll_id", "channel", *extra,
-        strip_space(F.regexp_extract(text, MENTION, 2)).alias("command"),
+        (F.col("type") == "message") & ~F.col("has_subtype") & text.startswith(_mention(bot_id))
     )
+    rows = hits.select("event_id", "instance", "poll_id", "channel", *extra, _command(text, bot_id).alias("command"))
     return rows.distinct()
 
 
@@ -68,29 +73,8 @@ def routed_commands(mentions: DataFrame, routes, extra: tuple[str, ...] = ()) ->
     return cmds.select("event_id", "instance", "channel", *extra, "command", route(F.col("command"), routes).alias("route"))
 
 
-def usage_facts(snapshots: DataFrame) -> DataFrame:
-    """Seat counts and license expiries as timed facts per instance, one value per row."""
-    products = dict((p, c) for c, p in SUMMARY_PRODUCTS)
-    seats = license_usage(snapshots).where(F.col("seats").isNotNull() & F.col("product").isin(*products))
-    seat_rows = seats.select(
-        "instance", "captured_at", "snapshot_id",
-        *[F.when(F.col("product") == p, F.col("seats")).alias(c) for p, c in products.items()],
-        F.lit(None).cast("date").alias("codehost_expiry"),
-        F.lit(None).cast("date").alias("tracker_expiry"),
-    )
-    expiry = license_expiry_days(snapshots).where(F.col("expiry").isNotNull())
-    expiry_rows = expiry.select(
-        "instance", "captured_at", "snapshot_id",
-        *[F.lit(None).cast("bigint").alias(c) for c in products.values()],
-        F.when(F.col("kind") == "codehost_license", F.col("expiry")).alias("codehost_expiry"),
-        F.when(F.col("kind") == "tracker_license", F.col("expiry")).alias("tracker_expiry"),
-    )
-    return seat_rows.unionByName(expiry_rows)
-
-
-def values_as_of_event(requests: DataFrame, snapshots: DataFrame, bucket_seconds: int) -> DataFrame:
+def values_as_of_event(requests: DataFrame, facts: DataFrame, bucket_seconds: int) -> DataFrame:
     """Each request with the seat counts and expiries known for its instance at its ``event_ts``."""
-    facts = usage_facts(snapshots)
     return asof_latest(requests, facts, "instance", "event_ts", "captured_at", "snapshot_id", FACT_COLUMNS, bucket_seconds)
 
 
@@ -127,35 +111,35 @@ def answer_text(s: RunSettings) -> Column:
     )
 
 
-def answer_commands(routed: DataFrame, snapshots: DataFrame, s: RunSettings, keep: tuple[str, ...] = ()) -> DataFrame:
+def answer_commands(routed: DataFrame, facts: DataFrame, s: RunSettings, keep: tuple[str, ...] = ()) -> DataFrame:
     """One reply per routed command (``event_id, instance, channel, route, event_ts``), plus ``keep`` columns."""
-    valued = values_as_of_event(routed, snapshots, s.asof_bucket_seconds)
+    valued = values_as_of_event(routed, facts, s.asof_bucket_seconds)
     return valued.select("event_id", "instance", "channel", "route", answer_text(s).alias("text"), *keep)
 
 
 def chat_command_replies(
-    events: DataFrame, snapshots: DataFrame, s: RunSettings, keep: tuple[str, ...] = ()
+    events: DataFrame, facts: DataFrame, s: RunSettings, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Replies to every direct mention with a non-empty command (``keep`` adds e.g. ``event_ts``)."""
     mentions = direct_mentions(events, s.bot_id, ("event_ts",))
-    return answer_commands(routed_commands(mentions, s.routes, ("event_ts",)), snapshots, s, keep)
+    return answer_commands(routed_commands(mentions, s.routes, ("event_ts",)), facts, s, keep)
 
 
-def chat_command_replies_first_per_poll(events: DataFrame, snapshots: DataFrame, s: RunSettings) -> DataFrame:
+def chat_command_replies_first_per_poll(events: DataFrame, facts: DataFrame, s: RunSettings) -> DataFrame:
     """Replies under the one-command-per-poll rule: only each poll's first mention counts."""
     mentions = direct_mentions(events, s.bot_id, ("event_ts", "received_at"))
     first = mentions.groupBy("instance", "poll_id").agg(
         F.min_by("event_id", F.struct("received_at", "event_id")).alias("event_id")
     )
     kept = mentions.join(first.select("event_id"), "event_id", "left_semi")
-    return answer_commands(routed_commands(kept, s.routes, ("event_ts",)), snapshots, s)
+    return answer_commands(routed_commands(kept, s.routes, ("event_ts",)), facts, s)
 
 
-def slash_license_replies(events: DataFrame, snapshots: DataFrame, s: RunSettings) -> DataFrame:
+def slash_license_replies(events: DataFrame, facts: DataFrame, s: RunSettings) -> DataFrame:
     """An acknowledgement and the combined seat counts for each ``/license`` slash command."""
     slash = events.where((F.col("type") == "slash_command") & (F.col("command") == "/license"))
     req = distinct_events(slash, ["instance", "response_url", "event_ts"])
-    valued = values_as_of_event(req, snapshots, s.asof_bucket_seconds)
+    valued = values_as_of_event(req, facts, s.asof_bucket_seconds)
     return valued.select(
         "event_id", "instance", "response_url", F.lit(s.slash_ack).alias("ack"), combined_counts_text().alias("text")
     )
@@ -178,12 +162,11 @@ def late_chat_events(events: DataFrame, threshold_seconds: int) -> DataFrame:
 def ignored_bot_mentions(events: DataFrame, bot_id: str) -> DataFrame:
     """Messages that mention the bot but get no answer, with the reason."""
     text = F.col("text")
-    cands = events.where((F.col("type") == "message") & text.contains(f"<@{bot_id}>"))
-    command = strip_space(F.regexp_extract(text, MENTION, 2))
+    cands = events.where((F.col("type") == "message") & text.contains(_mention(bot_id)))
     reason = (
         F.when(F.col("has_subtype"), "has_subtype")
-        .when(~F.coalesce(_mention_id(text) == bot_id, F.lit(False)), "not_at_start")
-        .when(command == "", "empty_command")
+        .when(~text.startswith(_mention(bot_id)), "not_at_start")
+        .when(_command(text, bot_id) == "", "empty_command")
     )
     rows = cands.select("event_id", "instance", "channel", reason.alias("reason")).where(F.col("reason").isNotNull())
     return rows.distinct()

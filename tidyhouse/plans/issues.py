@@ -181,17 +181,6 @@ def issue_field_as_of(issue_docs: DataFrame, field: str, at: dt.datetime) -> Dat
     return issues.select("issue_id", "key", value.alias("value"), source.alias("source"))
 
 
-def issue_current_state(issue_docs: DataFrame) -> DataFrame:
-    """One current row per issue: its latest export, and how many distinct exports it appeared in."""
-    latest = F.max_by(F.struct("key", "project_id", "status_category", "updated", "exported_at"), "exported_at")
-    per_issue = issue_docs.groupBy("issue_id").agg(
-        latest.alias("v"), F.count_distinct("exported_at").alias("versions")
-    )
-    return per_issue.select(
-        "issue_id", "v.key", "v.project_id", "v.status_category", "v.updated", "v.exported_at", "versions"
-    )
-
-
 def issue_export_problems(issue_docs: DataFrame, projects: DataFrame) -> DataFrame:
     """Quarantine rows: one per exported version and rule it breaks."""
     versions = issue_docs.select(
@@ -214,38 +203,36 @@ def issue_export_problems(issue_docs: DataFrame, projects: DataFrame) -> DataFra
     return v.select("issue_id", "exported_at", F.explode(problems).alias("problem"))
 
 
-def issue_clone_links(receipts: DataFrame, issue_docs: DataFrame) -> DataFrame:
+def issue_clone_links(applied: DataFrame, issue_docs: DataFrame) -> DataFrame:
     """One ``link_issues`` action per copy that was created: the new issue inward, its source outward.
 
-    ``receipts`` are the tracker's answers to applied actions. Copies or sources
-    that are no longer among the issues get no link, and repeated answers count once.
+    ``applied`` comes from ``receipts.applied_actions``, so a copy that was tried again gets one
+    link. Copies or sources that are no longer among the issues get none.
     """
-    done = receipts.where("pipeline = 'clones' and action = 'create_issue' and http_status = 201")
-    pairs = done.select(F.col("created_key").alias("inward_key"), F.col("target").alias("outward_key")).distinct()
+    done = applied.where((F.col("pipeline") == "clones") & (F.col("action") == "create_issue") & F.col("exported"))
+    pairs = done.select(F.col("created_key").alias("inward_key"), F.col("target").alias("outward_key"))
     keys = issue_docs.select("key")
-    found = pairs.join(keys, F.col("inward_key") == F.col("key"), "left_semi").join(
-        keys, F.col("outward_key") == F.col("key"), "left_semi"
-    )
+    found = pairs.join(keys, F.col("outward_key") == F.col("key"), "left_semi")
     return found.select(F.lit("link_issues").alias("action"), F.lit("includes").alias("link_type"), "inward_key", "outward_key")
 
 
-def merge_current_issues(current: DataFrame | None, export: DataFrame) -> DataFrame:
-    """Upsert one export of issue documents into the current-issues table.
+CURRENT_ISSUES = (
+    "issue_id BIGINT, key STRING, project_id BIGINT, status_category STRING, updated TIMESTAMP, exported_at TIMESTAMP, "
+    "versions BIGINT, export_times ARRAY<TIMESTAMP>"
+)
 
-    The table keeps, per issue, the latest exported version and the set of
-    export times seen, so applying the same export twice, or exports in any
-    order, gives the same table. ``current`` is the previous table (or None).
+
+def merge_current_issues(current: DataFrame, export: DataFrame) -> DataFrame:
+    """The current-issues table ``current`` with one export of issue documents merged in.
+
+    The table keeps, per issue, the latest exported version and the export times
+    seen, so applying the same export twice, or exports in any order, gives the
+    same table.
     """
-    fresh = export.select(
-        "issue_id", "key", "project_id", "status_category", "updated", "exported_at",
-        F.array("exported_at").alias("export_times"),
-    )
-    rows = fresh if current is None else current.select(*fresh.columns).unionByName(fresh)
-    latest = F.max_by(F.struct("key", "project_id", "status_category", "updated", "exported_at"), "exported_at")
-    merged = rows.groupBy("issue_id").agg(
-        latest.alias("v"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("export_times")))).alias("export_times")
-    )
-    return merged.select(
-        "issue_id", "v.key", "v.project_id", "v.status_category", "v.updated", "v.exported_at",
-        F.size("export_times").cast("bigint").alias("versions"), "export_times",
-    )
+    columns = ["issue_id", "key", "project_id", "status_category", "updated", "exported_at"]
+    # Copies go before the times are gathered, so a list is as long as an issue has exported versions.
+    fresh = export.select(*columns).distinct().withColumn("export_times", F.array("exported_at"))
+    rows = current.select(*fresh.columns).unionByName(fresh)
+    times = F.array_sort(F.array_distinct(F.flatten(F.collect_list("export_times"))))
+    merged = rows.groupBy("issue_id").agg(F.max_by(F.struct(*columns[1:]), "exported_at").alias("v"), times.alias("export_times"))
+    return merged.select("issue_id", "v.*", F.size("export_times").cast("bigint").alias("versions"), "export_times")

@@ -1,9 +1,9 @@
 -- Replies to every bot command, with values as of the event.
 WITH ev AS (SELECT DISTINCT ON (event_id) * FROM chat_events), ment AS (
   SELECT event_id, instance, poll_id, channel, event_ts, received_at,
-    regexp_replace(regexp_extract(text, '^<@(|[WU].+?)>(.*)', 2), '^\s+|\s+$$', '', 'g') AS command
+    regexp_replace(split_part(substr(text, length(${bot_id}) + 4), chr(10), 1), '^\s+|\s+$$', '', 'g') AS command
   FROM ev WHERE type = 'message' AND NOT has_subtype AND text IS NOT NULL
-    AND regexp_matches(text, '^<@(|[WU].+?)>(.*)') AND regexp_extract(text, '^<@(|[WU].+?)>(.*)', 1) = ${bot_id}
+    AND starts_with(text, '<@' || ${bot_id} || '>')
 ), parsed AS (
   SELECT *, json_valid(body) AS jv, CASE WHEN json_valid(body) THEN body END AS jb,
     CASE WHEN regexp_matches(body, '(?i)<p(\s[^>]*)?/?>') THEN regexp_extract(body, '(?i)<p(\s[^>]*)?/?>', 0) END AS ptag

@@ -39,9 +39,12 @@ WITH raw AS (
 marks AS (
   SELECT 'milestone' AS kind, unnest(${milestones}) AS days_left
   UNION ALL SELECT 'daily_from', ${alert_within}
+), planned AS (
+  SELECT s.instance, s.tracker_expiry, m.kind, CAST(s.tracker_expiry - CAST(m.days_left AS INTEGER) AS DATE) AS planned,
+    CAST(timezone('UTC', ${as_of}) AS DATE) AS today
+  FROM summary s, marks m WHERE s.tracker_expiry IS NOT NULL
+), upcoming AS (
+  SELECT *, CASE WHEN kind = 'daily_from' THEN greatest(planned, CAST(today + 1 AS DATE)) ELSE planned END AS alert_date FROM planned
 )
-SELECT s.instance, CAST(s.tracker_expiry - CAST(m.days_left AS INTEGER) AS DATE) AS alert_date, m.kind,
-  CAST(m.days_left AS INTEGER) AS days_left
-FROM summary s, marks m
-WHERE s.tracker_expiry IS NOT NULL
-  AND s.tracker_expiry - CAST(m.days_left AS INTEGER) > CAST(timezone('UTC', ${as_of}) AS DATE)
+SELECT instance, alert_date, kind, CAST(date_diff('day', alert_date, tracker_expiry) AS INTEGER) AS days_left
+FROM upcoming WHERE alert_date > today

@@ -30,6 +30,7 @@ SELECT spacekey AS target,
   CASE WHEN ticket_key IS NULL THEN first_admin END AS assignee,
   CASE WHEN ticket_key IS NULL THEN spacename || ' Space Archive' ELSE ${reminder_text} || ' [~' || first_admin || ']' END AS text,
   CASE WHEN ticket_key IS NULL THEN u END AS url,
-  CASE WHEN ticket_key IS NULL THEN (CASE WHEN len(usernames) >= 2 THEN usernames ELSE []::VARCHAR[] END) END AS cc,
-  CASE WHEN ticket_key IS NULL THEN ${space_ticket_detail} || ' ' || spacename || ' ' || u END AS description
+  CASE WHEN ticket_key IS NULL AND len(usernames) >= 2 THEN usernames ELSE []::VARCHAR[] END AS cc,
+  CASE WHEN ticket_key IS NULL THEN ${space_ticket_detail} || ' ' || spacename || ' ' || u
+    || CASE WHEN len(usernames) >= 2 THEN chr(10) || 'CC:[~' || array_to_string(usernames, '], [~') || ']' ELSE '' END END AS description
 FROM f

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidyhouse.functions.parse import attribute, day_month_year, first_tag, month_day_short_year, whole_number
+from tidyhouse.functions.parse import attribute, day_month_year, first_tag, json_body, month_day_short_year, whole_number
 from tidyhouse.vocabulary import SEAT_TEXTS
 
 SEAT_KINDS = ("codehost_users", "tracker_roles", "wiki_users")
@@ -31,8 +31,7 @@ SUMMARY_PRODUCTS = (
 
 NOTICE_TEXTS = SEAT_TEXTS
 
-_INTEGER = r"^-?[0-9]{1,18}$"
-_ROLES = "array<struct<key: string, userCount: string>>"
+_ROLE = "struct<key: string, userCount: bigint>"
 
 
 def _ok() -> Column:
@@ -40,8 +39,7 @@ def _ok() -> Column:
 
 
 def _codehost_size() -> Column:
-    raw = F.from_json(F.col("body"), "struct<size: string>")["size"]
-    return F.when(F.col("body").rlike(r"^\s*\{") & raw.rlike(_INTEGER), raw.try_cast("bigint"))
+    return json_body(F.col("body"), "struct<size: bigint>")["size"]
 
 
 def _wiki_total() -> Column:
@@ -49,7 +47,7 @@ def _wiki_total() -> Column:
 
 
 def _roles() -> Column:
-    return F.when(F.col("body").rlike(r"^\s*\["), F.from_json(F.col("body"), _ROLES))
+    return json_body(F.col("body"), f"array<{_ROLE}>")
 
 
 def license_usage(snapshots: DataFrame) -> DataFrame:
@@ -57,7 +55,7 @@ def license_usage(snapshots: DataFrame) -> DataFrame:
     s = snapshots.where(F.col("kind").isin(*SEAT_KINDS))
     roles = _roles()
     # A roles body that is not an array of objects still gives one row, with no product.
-    elements = F.when(roles.isNull(), F.array(F.lit(None).cast("struct<key: string, userCount: string>"))).otherwise(roles)
+    elements = F.when(roles.isNull(), F.array(F.lit(None).cast(_ROLE))).otherwise(roles)
     single = F.array(
         F.struct(
             F.when(F.col("kind") == "codehost_users", F.lit("codehost")).otherwise(F.lit("wiki")).alias("product"),
@@ -70,7 +68,7 @@ def license_usage(snapshots: DataFrame) -> DataFrame:
             F.when(roles.isNull(), F.lit(None).cast("string"))
             .otherwise(F.coalesce(r["key"], F.concat(F.lit("role_"), i.cast("string"))))
             .alias("product"),
-            F.when(r["userCount"].rlike(_INTEGER), r["userCount"].try_cast("bigint")).alias("seats"),
+            r["userCount"].alias("seats"),
         ),
     )
     rows = F.when(F.col("kind") == "tracker_roles", per_role).otherwise(single)
@@ -122,7 +120,7 @@ def license_count_notices(summary: DataFrame) -> DataFrame:
 
 def _expiry_text() -> Column:
     title = attribute(first_tag(F.col("body"), "time"), "title")
-    json_date = F.when(F.col("body").rlike(r"^\s*\{"), F.from_json(F.col("body"), "struct<expiryDateString: string>")["expiryDateString"])
+    json_date = json_body(F.col("body"), "struct<expiryDateString: string>")["expiryDateString"]
     return F.when(F.col("kind") == "codehost_license", title).otherwise(json_date)
 
 
@@ -194,9 +192,7 @@ def snapshot_problems(snapshots: DataFrame) -> DataFrame:
     """Quarantine rows: snapshots that yield no seat count or expiry date, with the reason."""
     kind = F.col("kind")
     roles = _roles()
-    roles_ok = roles.isNotNull() & F.forall(
-        roles, lambda r: r.isNotNull() & F.coalesce(r["userCount"].rlike(_INTEGER), F.lit(False))
-    )
+    roles_ok = roles.isNotNull() & F.forall(roles, lambda r: r["userCount"].isNotNull())
     text = _expiry_text()
     readable = (
         F.when(kind == "codehost_users", _codehost_size().isNotNull())
@@ -237,7 +233,10 @@ def seat_growth_monthly(usage_rows: DataFrame) -> DataFrame:
     monthly = valid.groupBy(
         "instance", "product", F.trunc(F.to_date("captured_at"), "month").alias("month")
     ).agg(F.max_by("seats", F.struct("captured_at", "snapshot_id")).alias("seats"))
-    prev = F.lag("seats").over(Window.partitionBy("instance", "product").orderBy("month"))
+    before = Window.partitionBy("instance", "product").orderBy("month")
+    # A month without captures leaves the next one without a comparison.
+    adjacent = F.lag("month").over(before) == F.add_months("month", -1)
+    prev = F.when(adjacent, F.lag("seats").over(before))
     return monthly.withColumn("previous_seats", prev).withColumn("change", F.col("seats") - F.col("previous_seats"))
 
 
@@ -247,7 +246,8 @@ def expiry_alert_calendar(summary: DataFrame, as_of: dt.datetime, milestones=(18
     From the expiry known at ``as_of``: one row per milestone still ahead
     (``kind`` 'milestone') and one for the day the daily alerts start
     (``kind`` 'daily_from', ``within`` days before expiry). Dates on or
-    before the UTC date of ``as_of`` are left out.
+    before the UTC date of ``as_of`` are left out; where the daily alerts have
+    already started, they go on from the next day.
     """
     today = F.to_date(F.lit(as_of))
     marks = F.array(
@@ -257,10 +257,37 @@ def expiry_alert_calendar(summary: DataFrame, as_of: dt.datetime, milestones=(18
     rows = summary.where(F.col("tracker_expiry").isNotNull()).select(
         "instance", "tracker_expiry", F.explode(marks).alias("m")
     )
-    dated = rows.select(
+    planned = F.date_sub("tracker_expiry", F.col("m.days_left"))
+    next_day = F.when(F.col("m.kind") == "daily_from", F.greatest(planned, F.date_add(today, 1))).otherwise(planned)
+    dated = rows.withColumn("alert_date", next_day)
+    return dated.where(F.col("alert_date") > today).select(
         "instance",
-        F.date_sub("tracker_expiry", F.col("m.days_left")).alias("alert_date"),
+        "alert_date",
         F.col("m.kind").alias("kind"),
-        F.col("m.days_left").cast("int").alias("days_left"),
+        F.datediff("tracker_expiry", "alert_date").alias("days_left"),
+    )
+
+
+def seat_limit_forecast(history: DataFrame, snapshots: DataFrame, as_of: dt.datetime, window: int = 365) -> DataFrame:
+    """When each instance's seats in use will reach what its tracker license allows.
+
+    ``history`` comes from ``seat_history_daily``. A straight line is fitted to the tracker's
+    daily seats of the last ``window`` days, by least squares; ``seats_now`` is its value on
+    the day of ``as_of`` and ``per_day`` its slope. ``days_left`` is 0 once the limit is
+    reached, and NULL while seats don't grow or no limit is known.
+    """
+    today = F.to_date(F.lit(as_of))
+    day = F.datediff("day", today)
+    points = history.where((F.col("product") == "tracker-software") & day.between(-window, -1))
+    lines = (
+        points.groupBy("instance")
+        .agg(F.count(F.lit(1)).alias("n"), F.regr_intercept("seats", day).alias("seats_now"), F.regr_slope("seats", day).alias("per_day"))
+        .where(F.col("n") >= 2)
+    )
+    allowed = json_body(F.col("body"), "struct<maximumNumberOfUsers: bigint>")["maximumNumberOfUsers"]
+    licensed = snapshots.where((F.col("kind") == "tracker_license") & _ok() & (F.to_date("captured_at") < today))
+    limits = _latest(licensed.withColumn("seat_limit", allowed).where(F.col("seat_limit").isNotNull()), ["instance"], "seat_limit")
+    days_left = F.when(F.col("seats_now") >= F.col("seat_limit"), F.lit(0.0)).when(
+        F.col("per_day") >= 0.000001, (F.col("seat_limit") - F.col("seats_now")) / F.col("per_day")
     )
-    return dated.where(F.col("alert_date") > today)
+    return lines.join(limits, "instance", "left").select("instance", "seat_limit", "seats_now", "per_day", days_left.alias("days_left"))

@@ -29,6 +29,8 @@ class RunSettings:
 
     as_of: dt.datetime = dt.datetime(2026, 7, 1, tzinfo=UTC)
     run_id: str = "r1"
+    # Folder of the tables that are kept between runs; a new one below spark.checkpoint.dir if empty.
+    state_dir: str = ""
 
     # Age rules.
     project_idle_days: int = 90
@@ -79,6 +81,7 @@ class RunSettings:
     # Licenses and alerts.
     milestones: tuple[int, ...] = (180, 90, 60)
     alert_within: int = 30
+    forecast_window_days: int = 365
     chat_expiry_template: str = "Licenses will expire in: {n} days"
     email_expiry_template: str = "Licenses will be expired in: {n} days"
     email_subject: str = "License expiration"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyhouse.sources.schemas import EXPORT_TABLES, schema_of
+from tidyhouse.sources.schemas import ALL_TABLES, schema_of
 
 
 def read_export(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -19,7 +19,7 @@ def read_export(spark: SparkSession, tables_dir: str, name: str, fmt: str = "par
 
 
 class Exports:
-    """The export tables of one site, read lazily and once per session."""
+    """The tables of one site, read lazily and once per session."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, fmt: str = "parquet"):
         self.spark = spark
@@ -28,7 +28,7 @@ class Exports:
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in EXPORT_TABLES:
+        if name not in ALL_TABLES:
             raise AttributeError(name)
         frames = self.__dict__["_frames"]
         if name not in frames:

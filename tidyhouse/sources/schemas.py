@@ -60,12 +60,19 @@ _DDL = {
         "text STRING, channel STRING, user STRING, command STRING, response_url STRING, "
         "event_ts TIMESTAMP, received_at TIMESTAMP"
     ),
+    "receipts": (
+        "receipt_id BIGINT, run_id STRING, pipeline STRING, target STRING, seq INT, action STRING, "
+        "applied_at TIMESTAMP, http_status INT, created_key STRING"
+    ),
 }
 
 # Columns holding a 'T'/'F' flag, per table.
 FLAG_COLUMNS = {"accounts": ("active",), "user_groups": ("active",)}
 
-EXPORT_TABLES = tuple(_DDL)
+# Tables that an applier of planned actions keeps; all others are exports of the applications.
+APPLIER_TABLES = ("receipts",)
+EXPORT_TABLES = tuple(name for name in _DDL if name not in APPLIER_TABLES)
+ALL_TABLES = EXPORT_TABLES + APPLIER_TABLES
 
 
 def schema_of(name: str) -> StructType:

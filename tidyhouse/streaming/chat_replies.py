@@ -1,13 +1,15 @@
 """Streaming chat replies.
 
-Landed chat events are read as a stream. Redelivered copies are dropped with
-``dropDuplicatesWithinWatermark`` on ``event_id``, so the deduplication state
-is bounded by the watermark on ``received_at``. Each micro-batch is answered
-with the same batch functions as a replay, against the service responses as
-they are at that moment (re-read per batch), and written as its own
-``batch_id`` partition of the messages table. A retried batch overwrites its
-own partition and a restart resumes from the checkpoint, so no reply is lost
-or repeated.
+Landed chat events are read as a stream, and each micro-batch is answered with the
+same functions as a replay of the whole log. An event may land at any time and more
+than once: before a batch is answered, its events are compared with the replies
+already written for the same event days, so no late event is lost and no copy is
+answered again, and nothing has to be remembered forever.
+
+Values come from the kept license facts, of which a batch reads only its own
+instances and time span. Replies are written below the event's day and the batch's
+number. A retried batch replaces what it wrote before, and a restart resumes from
+the checkpoint.
 """
 
 from __future__ import annotations
@@ -20,29 +22,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidyhouse.plans import chat
+from tidyhouse.plans.license_facts import values_from_periods
 from tidyhouse.settings import RunSettings
 from tidyhouse.streaming.sources import read_landed
 
+REPLIES = "event_id BIGINT, instance STRING, channel STRING, route STRING, text STRING, event_day DATE, batch_id BIGINT"
+
+
+def _replies_of_days(spark: SparkSession, out_path: str, days: list[str]) -> DataFrame:
+    """Replies written for events of these days; only their folders are listed and read."""
+    try:
+        reader = spark.read.schema(REPLIES).option("basePath", out_path)
+        return reader.parquet(f"{out_path}/event_day={{{','.join(days)}}}")
+    except AnalysisException:
+        # None of these days has replies yet.
+        return spark.createDataFrame([], REPLIES)
+
+
+def answer_batch(events: DataFrame, batch_id: int, periods: DataFrame, out_path: str, s: RunSettings) -> None:
+    """Write the replies to those commands in ``events`` that no other batch has answered."""
+    spark = events.sparkSession
+    mentions = chat.direct_mentions(events, s.bot_id, ("event_ts",))
+    commands = chat.routed_commands(mentions, s.routes, ("event_ts",)).withColumn("event_day", F.to_date("event_ts")).persist()
+    try:
+        # One row per day that the batch touches.
+        spans = commands.groupBy("event_day").agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last")).collect()
+        if not spans:
+            return
+        answered = _replies_of_days(spark, out_path, [str(r["event_day"]) for r in spans]).where(F.col("batch_id") != batch_id)
+        open_commands = commands.join(answered.select("event_id"), "event_id", "left_anti")
+        facts = values_from_periods(periods, min(r["first"] for r in spans), max(r["last"] for r in spans))
+        facts = facts.join(commands.select("instance").distinct(), "instance", "left_semi")
+        replies = chat.answer_commands(open_commands, facts, s, keep=("event_day",)).withColumn("batch_id", F.lit(batch_id))
+        replies.repartition("event_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "event_day", "batch_id"
+        ).parquet(out_path)
+    finally:
+        commands.unpersist()
+
 
 def reply_batches(
     events: DataFrame,
-    snapshots: Callable[[], DataFrame],
+    periods: Callable[[], DataFrame],
     out_path: str,
     checkpoint: str,
     settings: RunSettings,
     available_now: bool = True,
-    watermark: str = "1 day",
 ) -> StreamingQuery:
-    """Start the reply stream over ``events`` (a streaming DataFrame of chat events)."""
-    unique = events.withWatermark("received_at", watermark).dropDuplicatesWithinWatermark(["event_id"])
+    """Start the reply stream over ``events`` (a streaming DataFrame of chat events).
+
+    ``periods`` gives the kept license facts as they are when a batch is answered.
+    """
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        # Only the batch's instances need service responses; the semi join prunes the rest.
-        facts = snapshots().join(batch.select("instance").distinct(), "instance", "left_semi")
-        replies = chat.chat_command_replies(batch, facts, settings)
-        replies.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        answer_batch(batch, batch_id, periods(), out_path, settings)
 
-    writer = unique.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
+    writer = events.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
@@ -51,24 +86,22 @@ def run_chat_replies(
     spark: SparkSession,
     events_folder: str,
     events_pattern: str,
-    snapshots: Callable[[], DataFrame],
+    periods: Callable[[], DataFrame],
     out_path: str,
     checkpoint: str,
     settings: RunSettings,
 ) -> DataFrame:
     """Answer everything landed so far (``availableNow``) and return the replies table."""
     events = read_landed(spark, "chat_events", events_folder, events_pattern)
-    query = reply_batches(events, snapshots, out_path, checkpoint, settings)
-    query.awaitTermination()
+    reply_batches(events, periods, out_path, checkpoint, settings).awaitTermination()
     return read_replies(spark, out_path)
 
 
 def read_replies(spark: SparkSession, out_path: str) -> DataFrame:
     """The replies written so far, one row per event."""
-    schema = "event_id BIGINT, instance STRING, channel STRING, route STRING, text STRING, batch_id BIGINT"
     try:
-        df = spark.read.schema(schema).parquet(out_path)
+        df = spark.read.schema(REPLIES).parquet(out_path)
     except AnalysisException:
         # No batch has written replies yet.
-        return spark.createDataFrame([], schema).drop("batch_id")
-    return df.drop("batch_id").select("event_id", "instance", "channel", "route", F.col("text"))
+        df = spark.createDataFrame([], REPLIES)
+    return df.select("event_id", "instance", "channel", "route", "text")

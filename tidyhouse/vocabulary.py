@@ -34,9 +34,6 @@ STATUS_CATEGORIES = ("new", "indeterminate", "done")
 # Tracker groups whose members hold a software seat and a service-desk seat.
 TRACKER_SEAT_GROUPS = ("tracker-software-users", "tracker-desk-agents")
 
-# A chat message that starts by mentioning a user: the id (empty, or W/U and more) and the rest of the first line.
-MENTION = r"(?d)^<@(|[WU].+?)>(.*)"
-
 # Words of the chat bot's routes, tested in this order; the first matching
 # prefix wins and anything else gets the help text.
 CHAT_ROUTES = (
