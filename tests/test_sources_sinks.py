@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import AS_OF, ago, issue, table
@@ -13,6 +14,8 @@ from tidyhouse.plans import issues
 from tidyhouse.sources import sinks
 from tidyhouse.sources.exports import Exports
 from tidyhouse.sources.kept import KeptTable
+from tidyhouse.sources.schemas import schema_of
+from tidyhouse.sources.search_pages import load_issue_pages, read_issue_pages
 from tidyhouse.sources.typed import load_typed_exports, typed
 
 
@@ -91,24 +94,78 @@ def test_current_issues_upsert_is_idempotent_and_order_free(spark):
     assert once.where(F.col("exported_at") > F.lit(AS_OF)).count() == 0
 
 
-def test_issue_pages_and_response_files(spark):
-    from tidyhouse.sources.exports import read_issue_pages, read_response_files
+def test_saved_search_page_fills_every_column(spark):
+    """The page is made up, in the form in which the tracker's search answers."""
+    page = {
+        "startAt": 0,
+        "total": 2,
+        "issues": [
+            {
+                "id": "10012",
+                "key": "OPS-12",
+                "transitions": [{"id": "2", "name": "Close Issue"}],
+                "fields": {
+                    "project": {"id": "7", "key": "OPS"},
+                    "issuetype": {"id": "3", "name": "Task"},
+                    "summary": "Caf\u00e9  down\n",
+                    "status": {"name": "Open", "statusCategory": {"id": 2, "key": "new"}},
+                    "created": "2026-01-02T03:04:05.678+0000",
+                    "updated": "2026-01-02T05:04:05.678+0200",
+                    "assignee": {"name": "ann", "displayName": "Ann"},
+                    "priority": {"id": "1", "name": "High"},
+                    "components": [{"id": "5", "name": "db"}, {"id": "6", "name": "api"}],
+                    "fixVersions": [],
+                    "customfield_1": "plain",
+                    "customfield_2": {"value": "x"},
+                    "worklog": {"worklogs": [
+                        {"id": "1", "author": {"name": "bo", "displayName": "Bo"}, "started": "2026-01-02T03:04:05.000+0000", "timeSpent": "3h", "comment": ""},
+                        {"id": "2", "author": {"name": "bo", "displayName": "Bo"}, "timeSpent": "1d"},
+                    ]},
+                    "comment": {"comments": [{"id": "9", "author": {"name": "cy"}, "body": "hi", "created": "2026-01-02T03:04:05.000+0000"}]},
+                },
+                "changelog": {"histories": [
+                    {"id": "4", "author": {"name": "cy"}, "created": "2026-01-02T03:04:05.000+0000", "items": [{"field": "priority", "fromString": "High", "toString": None}]},
+                ]},
+            },
+            {"id": "10013", "key": "OPS-13", "fields": {"summary": ""}},
+        ],
+    }
+    folder = os.path.join(tempfile.mkdtemp(), "pages")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "page-1.json"), "w") as f:
+        json.dump(page, f, indent=2)
+    full, bare = sorted(load_issue_pages(spark, folder, tempfile.mkdtemp()).collect(), key=lambda r: r.issue_id)
+    assert [c for c in full.asDict() if full[c] is None] == ["sprint_ids"]
+    assert (full.issue_id, full.project_id, full.project_key, full.issue_type, full.status_category) == (10012, 7, "OPS", "Task", "new")
+    assert full.summary == "Caf\u00e9  down\n" and full.created == full.updated and full.assignee == "ann"
+    assert full.priority.name == "High" and [c.name for c in full.components] == ["db", "api"] and full.fix_versions == []
+    assert {c.field_id: c.value for c in full.custom_fields} == {"customfield_1": "plain", "customfield_2": '{"value":"x"}'}
+    assert [(w.worklog_id, w.author.display_name, w.time_spent, w.comment) for w in full.worklogs] == [(1, "Bo", "3h", ""), (2, "Bo", "1d", None)]
+    assert full.histories[0]["items"][0].from_string == "High" and full.comments[0].body == "hi" and full.transitions[0].id == "2"
+    assert (bare.summary, bare.updated, bare.worklogs, bare.histories) == ("", None, [], [])
+    changed = issues.changed_from_matches(spark.createDataFrame([full, bare], schema_of("issue_docs")), "priority", "High")
+    assert [r.key for r in changed.collect()] == ["OPS-12"]
+
+
+def test_broken_search_page_stops_the_job(spark):
+    folder = tempfile.mkdtemp()
+    with open(os.path.join(folder, "page.json"), "w") as f:
+        f.write('{"issues": [{"id": "1"')
+    with pytest.raises(Exception, match="MALFORMED|malformed|Malformed"):
+        read_issue_pages(spark, folder).collect()
+
+
+def test_response_files_keep_their_folder_names(spark):
+    from tidyhouse.sources.exports import read_response_files
 
     d = tempfile.mkdtemp()
-    docs = table(spark, "issue_docs", [issue(1), issue(2, summary="second")])
-    page = docs.select(F.lit(0).alias("startAt"), F.lit(2).alias("total"), F.struct(*docs.columns).alias("i"))
-    page.groupBy("startAt", "total").agg(F.collect_list("i").alias("issues")).coalesce(1).write.json(os.path.join(d, "pages"))
-    read = read_issue_pages(spark, os.path.join(d, "pages"))
-    assert read.columns == docs.columns
-    assert sorted(r.summary for r in read.collect()) == ["issue 1", "second"]
-
-    folder = os.path.join(d, "responses", "instance=hq", "kind=codehost_users", "status=200")
+    folder = os.path.join(d, "responses", "instance=007", "kind=codehost_users", "status=200")
     os.makedirs(folder)
     with open(os.path.join(folder, "1782864000000-7.body"), "w") as f:
-        f.write('{"size": 42}\n')
+        f.write('{"size":\n 42}')
     snaps = read_response_files(spark, os.path.join(d, "responses")).collect()
-    assert [(r.snapshot_id, r.instance, r.kind, r.http_status, r.body.strip()) for r in snaps] == [
-        (7, "hq", "codehost_users", 200, '{"size": 42}')
+    assert [(r.snapshot_id, r.instance, r.kind, r.http_status, r.body) for r in snaps] == [
+        (7, "007", "codehost_users", 200, '{"size":\n 42}')
     ]
     assert snaps[0].captured_at.year == 2026
 

@@ -216,6 +216,24 @@ def issue_clone_links(applied: DataFrame, issue_docs: DataFrame) -> DataFrame:
     return found.select(F.lit("link_issues").alias("action"), F.lit("includes").alias("link_type"), "inward_key", "outward_key")
 
 
+def issue_contents(issues: DataFrame) -> DataFrame:
+    """What each issue document holds: its plain fields, and how many worklogs and changes."""
+    names = lambda c: F.transform(c, lambda x: x["name"])
+    changes = F.aggregate("histories", F.lit(0), lambda n, h: n + F.coalesce(F.size(h["items"]), F.lit(0)))
+    return issues.select(
+        "issue_id",
+        "key",
+        "summary",
+        "updated",
+        F.col("priority.name").alias("priority"),
+        names("components").alias("components"),
+        names("fix_versions").alias("fix_versions"),
+        F.size("worklogs").cast("bigint").alias("worklogs"),
+        F.size(F.filter("worklogs", lambda w: w["comment"].isNull())).cast("bigint").alias("uncommented"),
+        changes.cast("bigint").alias("changes"),
+    )
+
+
 CURRENT_ISSUES = (
     "issue_id BIGINT, key STRING, project_id BIGINT, status_category STRING, updated TIMESTAMP, exported_at TIMESTAMP, "
     "versions BIGINT, export_times ARRAY<TIMESTAMP>"

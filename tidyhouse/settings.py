@@ -92,6 +92,7 @@ class RunSettings:
     late_threshold_seconds: int = 60
     slash_ack: str = "Please, wait a bit, working on your request"
     asof_bucket_seconds: int = 3600
+    reply_period: str = "yyyy-MM"
     routes: tuple[tuple[str, str], ...] = field(default=CHAT_ROUTES)
 
     @property

@@ -39,17 +39,6 @@ class Exports:
         return getattr(self, name)
 
 
-def read_issue_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Issue documents from saved search-result pages (``{"issues": [...]}`` JSON files).
-
-    Each page may hold many issues; pages are read with the declared issue
-    schema (never inferred) and flattened to one row per issue document.
-    """
-    page = f"startAt BIGINT, total BIGINT, issues ARRAY<STRUCT<{_struct_fields('issue_docs')}>>"
-    pages = spark.read.schema(page).option("multiLine", "true").json(path)
-    return pages.select(F.explode("issues").alias("i")).select("i.*")
-
-
 def read_response_files(spark: SparkSession, root: str) -> DataFrame:
     """Archived service responses stored one file per capture, as a ``snapshots`` table.
 
@@ -58,18 +47,16 @@ def read_response_files(spark: SparkSession, root: str) -> DataFrame:
     names (so a filter on them prunes folders) and the capture time and id from
     the file name.
     """
-    raw = spark.read.option("wholetext", "true").option("pathGlobFilter", "*.body").text(root)
+    # Declared, so that a folder named 007 isn't read as the number 7.
+    layout = "value STRING, instance STRING, kind STRING, status STRING"
+    raw = spark.read.schema(layout).text(root, wholetext=True, pathGlobFilter="*.body")
     name = F.col("_metadata.file_name")
     pattern = r"^(-?[0-9]+)-([0-9]+)\.body$"
     return raw.select(
         F.regexp_extract(name, pattern, 2).try_cast("bigint").alias("snapshot_id"),
-        F.col("instance").cast("string").alias("instance"),
+        "instance",
         F.timestamp_millis(F.regexp_extract(name, pattern, 1).try_cast("bigint")).alias("captured_at"),
-        F.col("kind").cast("string").alias("kind"),
+        "kind",
         F.col("status").try_cast("int").alias("http_status"),
         F.col("value").alias("body"),
     )
-
-
-def _struct_fields(name: str) -> str:
-    return ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in schema_of(name).fields)

@@ -3,12 +3,13 @@
 Landed chat events are read as a stream, and each micro-batch is answered with the
 same functions as a replay of the whole log. An event may land at any time and more
 than once: before a batch is answered, its events are compared with the replies
-already written for the same event days, so no late event is lost and no copy is
+already written for the same period, so no late event is lost and no copy is
 answered again, and nothing has to be remembered forever.
 
 Values come from the kept license facts, of which a batch reads only its own
-instances and time span. Replies are written below the event's day and the batch's
-number. A retried batch replaces what it wrote before, and a restart resumes from
+instances and time span. Replies are written below the event's period and the batch's
+number; a period is a month, or a day where many batches a day are answered
+(``RunSettings.reply_period``). A retried batch replaces what it wrote before, and a restart resumes from
 the checkpoint.
 """
 
@@ -26,16 +27,16 @@ from tidyhouse.plans.license_facts import values_from_periods
 from tidyhouse.settings import RunSettings
 from tidyhouse.streaming.sources import read_landed
 
-REPLIES = "event_id BIGINT, instance STRING, channel STRING, route STRING, text STRING, event_day DATE, batch_id BIGINT"
+REPLIES = "event_id BIGINT, instance STRING, channel STRING, route STRING, text STRING, event_period STRING, batch_id BIGINT"
 
 
-def _replies_of_days(spark: SparkSession, out_path: str, days: list[str]) -> DataFrame:
-    """Replies written for events of these days; only their folders are listed and read."""
+def _replies_of(spark: SparkSession, out_path: str, periods: list[str]) -> DataFrame:
+    """Replies written for events of these periods; only their folders are listed and read."""
     try:
         reader = spark.read.schema(REPLIES).option("basePath", out_path)
-        return reader.parquet(f"{out_path}/event_day={{{','.join(days)}}}")
+        return reader.parquet(f"{out_path}/event_period={{{','.join(periods)}}}")
     except AnalysisException:
-        # None of these days has replies yet.
+        # None of these periods has replies yet.
         return spark.createDataFrame([], REPLIES)
 
 
@@ -43,19 +44,21 @@ def answer_batch(events: DataFrame, batch_id: int, periods: DataFrame, out_path:
     """Write the replies to those commands in ``events`` that no other batch has answered."""
     spark = events.sparkSession
     mentions = chat.direct_mentions(events, s.bot_id, ("event_ts",))
-    commands = chat.routed_commands(mentions, s.routes, ("event_ts",)).withColumn("event_day", F.to_date("event_ts")).persist()
+    period = F.date_format("event_ts", s.reply_period)
+    commands = chat.routed_commands(mentions, s.routes, ("event_ts",)).withColumn("event_period", period).persist()
     try:
-        # One row per day that the batch touches.
-        spans = commands.groupBy("event_day").agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last")).collect()
+        # One row per period that the batch touches.
+        spans = commands.groupBy("event_period").agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last")).collect()
         if not spans:
             return
-        answered = _replies_of_days(spark, out_path, [str(r["event_day"]) for r in spans]).where(F.col("batch_id") != batch_id)
+        answered = _replies_of(spark, out_path, [r["event_period"] for r in spans]).where(F.col("batch_id") != batch_id)
         open_commands = commands.join(answered.select("event_id"), "event_id", "left_anti")
         facts = values_from_periods(periods, min(r["first"] for r in spans), max(r["last"] for r in spans))
         facts = facts.join(commands.select("instance").distinct(), "instance", "left_semi")
-        replies = chat.answer_commands(open_commands, facts, s, keep=("event_day",)).withColumn("batch_id", F.lit(batch_id))
-        replies.repartition("event_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "event_day", "batch_id"
+        replies = chat.answer_commands(open_commands, facts, s, keep=("event_period",)).withColumn("batch_id", F.lit(batch_id))
+        # One file per period; a batch may reach years back, so they are spread over all cores.
+        replies.repartition(spark.sparkContext.defaultParallelism, "event_period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "event_period", "batch_id"
         ).parquet(out_path)
     finally:
         commands.unpersist()
