@@ -540,6 +540,21 @@ def ignored_bot_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Answers to applied actions.
 
 
+def stale_space_reminder_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    site = Site(spark, tables_dir)
+    return archival.space_reminder_ladder(site.stale_spaces, site.planner_tickets, site.s)
+
+
+def unfinished_archivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x = Site(spark, tables_dir).x
+    return tickets.unfinished_archivals(x.tracker_projects, x.wiki_spaces, x.issue_docs, x.space_content)
+
+
+def orphan_space_successors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    site = Site(spark, tables_dir)
+    return spaces.space_successors(site.fully_orphaned_spaces, site.x.space_content, site.x.accounts)
+
+
 def archival_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The issue that each applied create action created."""
     return Site(spark, tables_dir).applied_actions

@@ -26,7 +26,7 @@ from tidyhouse.plans.tickets import (
     project_ticket_state,
 )
 from tidyhouse.settings import RunSettings
-from tidyhouse.vocabulary import ARCHIVED_NAME_PREFIX
+from tidyhouse.vocabulary import ARCHIVED_NAME_PREFIX, ARCHIVED_STATUS, REMINDER_PATTERN
 
 ACTION_FIELDS = ["action", "ticket_key", "assignee", "text", "detail"]
 
@@ -87,6 +87,18 @@ def _space_candidates(spaces: DataFrame) -> DataFrame:
     return spaces.withColumn("wanted", squash_space(F.concat("spacename", F.lit(SPACE_SUFFIX))))
 
 
+def _copied_admins() -> Column:
+    """The admins a new ticket names in copy: all of them when there are several."""
+    return F.when(F.size("usernames") >= 2, F.col("usernames")).otherwise(F.array().cast("array<string>"))
+
+
+def _space_ticket_text(s: RunSettings) -> Column:
+    cc = _copied_admins()
+    named = F.array_join(F.transform(cc, lambda name: F.concat(F.lit("[~"), name, F.lit("]"))), ", ")
+    copied = F.when(F.size(cc) > 0, F.concat(F.lit("\nCC:"), named)).otherwise(F.lit(""))
+    return F.concat(F.lit(s.space_ticket_detail + " "), "spacename", F.lit(" "), _space_url(s), copied)
+
+
 def space_archival_actions(stale: DataFrame, tickets: DataFrame, s: RunSettings) -> DataFrame:
     """A reminder on the open archive ticket of each stale space, or a new ticket for its first admin.
 
@@ -101,10 +113,7 @@ def space_archival_actions(stale: DataFrame, tickets: DataFrame, s: RunSettings)
     summary = F.concat("spacename", F.lit(SPACE_SUFFIX))
     has_ticket = F.col("ticket_key").isNotNull()
     create = ~has_ticket
-    nobody = F.array().cast("array<string>")
-    cc = F.when(create & (F.size("usernames") >= 2), F.col("usernames")).otherwise(nobody)
-    named = F.array_join(F.transform(cc, lambda name: F.concat(F.lit("[~"), name, F.lit("]"))), ", ")
-    copied = F.when(F.size(cc) > 0, F.concat(F.lit("\nCC:"), named)).otherwise(F.lit(""))
+    cc = F.when(create, _copied_admins()).otherwise(F.array().cast("array<string>"))
     return joined.select(
         F.col("spacekey").alias("target"),
         F.when(has_ticket, "add_comment").otherwise("create_ticket").alias("action"),
@@ -113,10 +122,34 @@ def space_archival_actions(stale: DataFrame, tickets: DataFrame, s: RunSettings)
         F.when(has_ticket, reminder_text(s.reminder_text, F.col("first_admin"))).otherwise(summary).alias("text"),
         F.when(create, url).alias("url"),
         cc.alias("cc"),
-        F.when(create, F.concat(F.lit(s.space_ticket_detail + " "), F.col("spacename"), F.lit(" "), url, copied)).alias(
-            "description"
-        ),
+        F.when(create, _space_ticket_text(s)).alias("description"),
+    )
+
+
+def space_reminder_ladder(stale: DataFrame, tickets: DataFrame, s: RunSettings) -> DataFrame:
+    """Next archival steps for each stale space, escalating as for projects.
+
+    Reminders to anybody count, so a change of admins doesn't start over. Applied by
+    sites that want idle spaces archived; ``space_archival_actions`` only reminds.
+    """
+    c = _space_candidates(stale.withColumn("first_admin", F.get("usernames", 0)))
+    state = c.join(first_matches(c, tickets, ["space_id"], ("comments", "transitions")), "space_id", "left")
+    none, key, admin = F.lit(None).cast("string"), F.col("ticket_key"), F.col("first_admin")
+    reminders = F.size(F.filter("comments", lambda m: m["body"].rlike(REMINDER_PATTERN)))
+    closable = F.coalesce(F.exists("transitions", lambda t: t["name"] == F.lit(s.close_transition)), F.lit(False))
+    create = _step("create_ticket", none, admin, F.concat("spacename", F.lit(SPACE_SUFFIX)), _space_ticket_text(s))
+    remind = _step("add_comment", key, none, reminder_text(s.reminder_text, admin), none)
+    archive = _step("archive_space", key, none, F.lit(ARCHIVED_STATUS), none)
+    note = _step("add_comment", key, none, F.lit(s.space_closing_text), none)
+    close = _step("close_ticket", key, none, none, F.lit(s.close_transition_id))
+    steps = (
+        F.when(key.isNull(), F.array(create))
+        .when(reminders < s.max_reminders, F.array(remind))
+        .when(closable, F.array(archive, note, close))
+        .otherwise(F.array(archive))
     )
+    out = state.select("space_id", F.col("spacekey").alias("target"), F.posexplode(steps).alias("pos", "step"))
+    return out.select("space_id", "target", (F.col("pos") + 1).cast("int").alias("seq"), *[F.col(f"step.{c}").alias(c) for c in ACTION_FIELDS])
 
 
 def orphan_space_archival_actions(orphans: DataFrame, tickets: DataFrame, s: RunSettings) -> DataFrame:

@@ -80,6 +80,29 @@ def without_active_admin(orphaned: DataFrame, admins: DataFrame) -> DataFrame:
     return orphaned.join(active, "space_id", "left_anti")
 
 
+def space_successors(orphaned: DataFrame, content: DataFrame, accounts: DataFrame) -> DataFrame:
+    """For each space without an active admin, the active wiki user who contributed most to it.
+
+    Ties go to the newest contribution, then to the lowest name. A space to which no
+    active user contributed has no successor.
+    """
+    active = accounts.where((F.col("app") == "wiki") & (F.col("active") == "T")).select(F.col("user_name").alias("creator"))
+    items = content.select("space_id", "content_id", "creator", "lastmoddate")
+    items = items.join(orphaned.select("space_id"), "space_id", "left_semi").join(active, "creator", "left_semi")
+    # Copies of an item are identical rows.
+    people = items.distinct().groupBy("space_id", "creator").agg(F.count("*").alias("n"), F.max("lastmoddate").alias("last"))
+    oldest = F.lit(2**63 - 1)
+    order = F.struct(-F.col("n"), F.coalesce(-F.unix_micros("last"), oldest), "creator")
+    best = people.groupBy("space_id").agg(F.min_by(F.struct("creator", "n", "last"), order).alias("best"))
+    return orphaned.select("space_id", "spacekey").join(best, "space_id", "left").select(
+        "space_id",
+        "spacekey",
+        F.col("best.creator").alias("successor"),
+        F.coalesce("best.n", F.lit(0)).alias("contributions"),
+        F.col("best.last").alias("last_contribution"),
+    )
+
+
 def space_last_activity(spaces: DataFrame, content: DataFrame) -> DataFrame:
     """Newest modification and number of distinct content items of every space."""
     per_space = content.where(F.col("space_id").isNotNull()).groupBy("space_id").agg(

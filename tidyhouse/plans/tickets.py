@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyhouse.functions.text import reminder_text, squash_space, word_tokens
-from tidyhouse.operators.activity import idle_days, unarchived_projects, unarchived_spaces
+from tidyhouse.operators.activity import idle_days, last_activity, unarchived_projects, unarchived_spaces
 from tidyhouse.operators.versions import latest_versions
 from tidyhouse.vocabulary import PROJECT_SUFFIX, REMINDER_PATTERN, SPACE_SUFFIX
 
@@ -52,11 +52,13 @@ def archive_candidates(projects: DataFrame, spaces: DataFrame) -> DataFrame:
     p = unarchived_projects(projects).select(
         F.lit("project").alias("kind"),
         F.col("project_id").alias("entity_id"),
+        F.col("pname").alias("name"),
         F.concat("pname", F.lit(PROJECT_SUFFIX)).alias("wanted_summary"),
     )
     s = unarchived_spaces(spaces).where(F.col("spacename").isNotNull()).select(
         F.lit("space").alias("kind"),
         F.col("space_id").alias("entity_id"),
+        F.col("spacename").alias("name"),
         F.concat("spacename", F.lit(SPACE_SUFFIX)).alias("wanted_summary"),
     )
     return p.unionByName(s).withColumn("wanted", squash_space(F.col("wanted_summary")))
@@ -181,6 +183,33 @@ def obsolete_archive_tickets(issue_docs: DataFrame, still_wanted: DataFrame) ->
     return left.select("issue_id", "key", "summary", kind.alias("kind"))
 
 
+def unfinished_archivals(projects: DataFrame, spaces: DataFrame, issue_docs: DataFrame, content: DataFrame) -> DataFrame:
+    """Idle projects and spaces whose archive ticket was closed although they were never archived.
+
+    An entity with an open archive ticket is still being dealt with, and one used since its
+    last ticket was created was kept on purpose; neither appears. Tickets are summed up per
+    summary before they meet the entities, so equal names don't multiply.
+    """
+    tickets = latest_versions(issue_docs, ["key", "summary", "status_category", "created"], where=_looks_like_archive(F.col("summary"), False))
+    done = ~is_open(F.col("status_category"))
+    per_summary = tickets.groupBy(squash_space(F.col("summary")).alias("wanted")).agg(
+        F.max_by(F.struct("key", "created"), F.when(done, F.col("issue_id"))).alias("last"),
+        F.count(F.when(done, 1)).alias("closed_tickets"),
+        F.count("*").alias("tickets"),
+    )
+    closed = archive_candidates(projects, spaces).join(per_summary.where("tickets = closed_tickets"), "wanted")
+    used = last_activity(issue_docs.select("project_id", "updated"), "project_id", "updated").select(
+        F.lit("project").alias("kind"), F.col("project_id").alias("entity_id"), "last_activity"
+    )
+    edited = last_activity(content.select("space_id", "lastmoddate"), "space_id", "lastmoddate").select(
+        F.lit("space").alias("kind"), F.col("space_id").alias("entity_id"), "last_activity"
+    )
+    idle = F.col("last_activity").isNull() | (F.col("last_activity") < F.col("last.created"))
+    return closed.join(used.unionByName(edited), ["kind", "entity_id"], "left").where(idle).select(
+        "kind", "entity_id", "name", F.col("last.key").alias("ticket_key"), "closed_tickets", "last_activity"
+    )
+
+
 def reminder_load_per_user(issue_docs: DataFrame) -> DataFrame:
     """Open archive tickets and reminders waiting on each person named in a reminder."""
     tickets = open_archive_tickets(issue_docs, ("comments",), strict=True)

@@ -48,6 +48,9 @@ class RunSettings:
         "Due to the fact that no comments were received, the project will be archived "
         "and the task will be closed."
     )
+    space_closing_text: str = (
+        "Due to the fact that no comments were received, the space will be archived and the task will be closed."
+    )
     project_ticket_detail: str = "Please, approve project archive"
     space_ticket_detail: str = "Please, approve space archive"
     ticket_url_template: str = "https://tracker.invalid/browse/{key}"
