@@ -31,9 +31,9 @@ def test_report_csv_keeps_spaces_and_doubles_quotes(spark):
     df = spark.createDataFrame(
         [("K-1", ' two  spaces ', 'say "hi"', None), ("K-2", "a,b", "", "x")],
         "key string, summary string, comment string, author string",
-    ).coalesce(1)
+    )
     out = os.path.join(tempfile.mkdtemp(), "out")
-    sinks.write_report_csv(df, out)
+    sinks.write_report_csv(df, out, ["key"])
     (path,) = glob.glob(f"{out}/*.csv")
     raw = open(path, encoding="utf-8", newline="").read()
     assert raw.startswith("key,summary,comment,author\r\n")
@@ -43,6 +43,20 @@ def test_report_csv_keeps_spaces_and_doubles_quotes(spark):
     assert rows[2] == ["K-2", "a,b", "", "x"]
 
 
+def test_report_in_many_files_is_one_csv(spark):
+    out = os.path.join(tempfile.mkdtemp(), "out")
+    df = spark.range(20_000).select(F.concat(F.lit("K-"), F.lpad(F.col("id").cast("string"), 6, "0")).alias("key"), "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.write_report_csv(df, out, ["key"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = [open(f, encoding="utf-8", newline="").read() for f in sorted(glob.glob(f"{out}/*.csv"))]
+    assert len(parts) > 1
+    rows = list(csv.reader("".join(parts).splitlines()))
+    assert rows[0] == ["key", "id"] and rows[1:] == [[f"K-{i:06}", str(i)] for i in range(20_000)]
+
+
 def test_run_partition_replaces_only_its_run(spark):
     out = os.path.join(tempfile.mkdtemp(), "actions")
     a = spark.createDataFrame([("t1", 1)], "target string, seq int")

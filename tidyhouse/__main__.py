@@ -5,7 +5,12 @@
 The sink follows the job: candidate lists are written as JSON Lines (NULL
 fields kept), the worklog report as CSV, planned actions and messages as the
 ``run_id`` partition of an actions or messages table (a repeated run replaces
-its own partition), everything else as Parquet.
+its own partition), everything else as Parquet. A job that quarantines rows also
+writes what is fit for use, beside PATH: accounts with readable flags, issue
+documents that keep the rules, or the readings of service responses.
+
+Tables that are kept between runs (current issues, license facts) lie in the folder
+that ``--conf tidyhouse.state_dir=DIR`` names.
 """
 
 from __future__ import annotations
@@ -15,9 +20,11 @@ import argparse
 from pyspark.sql import functions as F
 
 from tidyhouse import jobs
+from tidyhouse.plans import issues, license_facts, licenses, usage
 from tidyhouse.session import build_session
 from tidyhouse.settings import RunSettings
 from tidyhouse.sources import sinks
+from tidyhouse.sources.exports import Exports
 
 JSON_LINES = {
     "stale_projects",
@@ -36,10 +43,13 @@ ACTION_TABLES = {
     "license_revocation_actions",
     "field_backfill_actions",
     "issue_clone_actions",
+    "issue_clone_links",
+    "stale_space_reminder_ladder",
     "housekeeping_action_log",
 }
 MESSAGE_TABLES = {
     "revocation_digest",
+    "archival_digests",
     "license_count_notices",
     "expiry_chat_alerts",
     "expiry_email_alerts",
@@ -48,11 +58,19 @@ MESSAGE_TABLES = {
 }
 
 
+# Per quarantine job: the table of what passed, written to PATH-<name>.
+PASSED_TABLES = {
+    "account_validation": ("accounts", lambda x: licenses.clean_accounts(x.accounts)),
+    "issue_export_validation": ("issue_docs", lambda x: issues.clean_issue_docs(x.issue_docs, x.tracker_projects)),
+    "snapshot_validation": ("readings", lambda x: license_facts.readings(usage.readable_snapshots(x.snapshots))),
+}
+
+
 def write(name: str, df, out: str, run_id: str) -> None:
     if name in JSON_LINES:
         sinks.write_json_lines(df, out)
     elif name in CSV_REPORTS:
-        sinks.write_report_csv(df.orderBy("key", "line").select(*CSV_REPORTS[name]), out)
+        sinks.write_report_csv(df, out, ["key", "line"], CSV_REPORTS[name])
     elif name in ACTION_TABLES or name in MESSAGE_TABLES:
         sinks.write_run_partition(df.withColumn("run_id", F.lit(run_id)) if "run_id" not in df.columns else df, out, run_id)
     else:
@@ -73,6 +91,9 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(jobs, args.job)
     df = job(spark, args.tables)
     write(args.job, df, args.out, RunSettings.from_conf(spark).run_id)
+    if args.job in PASSED_TABLES:
+        name, passed = PASSED_TABLES[args.job]
+        passed(Exports(spark, args.tables)).write.mode("overwrite").parquet(f"{args.out.rstrip('/')}-{name}")
 
 
 if __name__ == "__main__":

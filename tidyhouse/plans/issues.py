@@ -203,6 +203,12 @@ def issue_export_problems(issue_docs: DataFrame, projects: DataFrame) -> DataFra
     return v.select("issue_id", "exported_at", F.explode(problems).alias("problem"))
 
 
+def clean_issue_docs(issue_docs: DataFrame, projects: DataFrame) -> DataFrame:
+    """Exported versions that break no rule, unchanged."""
+    broken = issue_export_problems(issue_docs, projects).select("issue_id", "exported_at")
+    return issue_docs.join(broken, ["issue_id", "exported_at"], "left_anti").select(issue_docs.columns)
+
+
 def issue_clone_links(applied: DataFrame, issue_docs: DataFrame) -> DataFrame:
     """One ``link_issues`` action per copy that was created: the new issue inward, its source outward.
 

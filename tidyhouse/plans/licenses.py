@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyhouse.functions.parse import last_login, valid_login_values
@@ -209,27 +209,24 @@ def duplicate_directory_accounts(accounts: DataFrame) -> DataFrame:
 _DECIMAL = r"^-?[0-9]+\z"
 
 
+def _account_problems() -> Column:
+    """All problems of one account, as structs ``problem, value``."""
+    logins = F.filter("attributes", lambda x: x["name"] == LOGIN_ATTRIBUTE)
+    unread = F.filter(logins, lambda x: ~F.coalesce(x["value"].rlike(_DECIMAL), F.lit(False)))
+    problem = lambda name, value=F.lit(None): F.struct(F.lit(name).alias("problem"), value.cast("string").alias("value"))
+    single = F.array(
+        F.when(F.col("active").isNull() | ~F.col("active").isin("T", "F"), problem("bad_active_flag", F.col("active"))),
+        F.when((F.col("app") == "codehost") & (F.size(logins) == 0), problem("missing_login")),
+        F.when(F.col("display_name").isNull(), problem("missing_display_name")),
+    )
+    return F.array_distinct(F.concat(F.array_compact(single), F.transform(unread, lambda x: problem("bad_login_value", x["value"]))))
+
+
 def account_problems(accounts: DataFrame) -> DataFrame:
     """Quarantine rows: accounts whose flag, login attributes or display name cannot be relied on."""
-    a = accounts
-    bad_flag = a.where(F.col("active").isNull() | ~F.col("active").isin("T", "F")).select(
-        "user_id", "app", F.lit("bad_active_flag").alias("problem"), F.col("active").alias("value")
-    )
-    logins = a.select("user_id", "app", F.explode(F.filter("attributes", lambda x: x["name"] == LOGIN_ATTRIBUTE)).alias("attr"))
-    bad_login = logins.where(~F.coalesce(F.col("attr.value").rlike(_DECIMAL), F.lit(False))).select(
-        "user_id", "app", F.lit("bad_login_value").alias("problem"), F.col("attr.value").alias("value")
-    )
-    missing_login = a.where(
-        (F.col("app") == "codehost") & ~F.exists("attributes", lambda x: F.coalesce(x["name"] == LOGIN_ATTRIBUTE, F.lit(False)))
-    ).select("user_id", "app", F.lit("missing_login").alias("problem"), F.lit(None).cast("string").alias("value"))
-    missing_name = a.where(F.col("display_name").isNull()).select(
-        "user_id", "app", F.lit("missing_display_name").alias("problem"), F.lit(None).cast("string").alias("value")
-    )
-    return bad_flag.unionByName(bad_login).unionByName(missing_login).unionByName(missing_name).distinct()
+    return accounts.select("user_id", "app", F.explode(_account_problems()).alias("p")).select("user_id", "app", "p.*")
 
 
 def clean_accounts(accounts: DataFrame) -> DataFrame:
     """Accounts without any problem, with ``active`` as a boolean."""
-    problems = account_problems(accounts).select("user_id").distinct()
-    clean = accounts.join(problems, "user_id", "left_anti")
-    return clean.withColumn("active", F.col("active") == "T")
+    return accounts.where(F.size(_account_problems()) == 0).withColumn("active", F.col("active") == "T")

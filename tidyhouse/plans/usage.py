@@ -188,8 +188,8 @@ def expiry_email_alerts(
     )
 
 
-def snapshot_problems(snapshots: DataFrame) -> DataFrame:
-    """Quarantine rows: snapshots that yield no seat count or expiry date, with the reason."""
+def _snapshot_problem() -> Column:
+    """Why a response can't be relied on, or NULL."""
     kind = F.col("kind")
     roles = _roles()
     roles_ok = roles.isNotNull() & F.forall(roles, lambda r: r["userCount"].isNotNull())
@@ -201,16 +201,25 @@ def snapshot_problems(snapshots: DataFrame) -> DataFrame:
         .otherwise(text.isNotNull())
     )
     dated = _expiry_date(text).isNotNull()
-    problem = (
+    return (
         F.when(~kind.isin(*KNOWN_KINDS), "unknown_kind")
         .when(F.col("http_status") != 200, "http_error")
         .when(~F.coalesce(readable, F.lit(False)), "unparseable")
         .when(kind.isin(*EXPIRY_KINDS) & ~dated, "bad_date")
     )
-    out = snapshots.select("snapshot_id", "instance", "kind", problem.alias("problem"))
+
+
+def snapshot_problems(snapshots: DataFrame) -> DataFrame:
+    """Quarantine rows: snapshots that yield no seat count or expiry date, with the reason."""
+    out = snapshots.select("snapshot_id", "instance", "kind", _snapshot_problem().alias("problem"))
     return out.where(F.col("problem").isNotNull())
 
 
+def readable_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Snapshots without any problem, unchanged."""
+    return snapshots.where(_snapshot_problem().isNull())
+
+
 def seat_history_daily(usage: DataFrame) -> DataFrame:
     """Seats per instance, product and UTC day: the day's last capture, and how many captures there were."""
     valid = usage.where(F.col("seats").isNotNull() & F.col("product").isNotNull()).withColumn(

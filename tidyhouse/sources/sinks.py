@@ -18,15 +18,22 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
-def write_report_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """UTF-8 comma-separated text with a header line.
+def write_report_csv(df: DataFrame, path: str, order: list[str], columns: list[str] | None = None) -> None:
+    """UTF-8 comma-separated text in ``order``, with one header however many files it takes.
 
-    Spaces are kept, quotes are doubled, NULL and empty strings are both written
+    A large report is written by many tasks; its files, one after another by name, are
+    one CSV. Spaces are kept, quotes are doubled, NULL and empty strings are both written
     as an empty field and lines end in CRLF, as spreadsheet tools expect.
     """
+    columns = columns or df.columns
+    sorting = [F.col(c).alias(f"_by{i}") for i, c in enumerate(order)]
+    rows = df.select(F.lit(1).alias("_row"), *sorting, *[F.col(c).cast("string").alias(c) for c in columns])
+    # The header is the row that sorts before all others.
+    header = df.sparkSession.range(1).select(F.lit(0).alias("_row"), *[F.lit(c).alias(c) for c in columns])
+    lines = header.unionByName(rows, allowMissingColumns=True).orderBy("_row", *[f"_by{i}" for i in range(len(order))])
     (
-        df.write.mode(mode)
-        .option("header", "true")
+        lines.select(*columns)
+        .write.mode("overwrite")
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
