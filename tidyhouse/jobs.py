@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyhouse.plans import archival, chat, housekeeping, issues, license_facts, licenses, lifecycle, receipts, spaces, tickets, usage
+from tidyhouse.plans import archival, backlog, chat, housekeeping, issues, license_facts, licenses, lifecycle, receipts, spaces, tickets, usage
 from tidyhouse.session import fresh_path
 from tidyhouse.settings import RunSettings
 from tidyhouse.sources import typed
@@ -550,6 +550,13 @@ def unfinished_archivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tickets.unfinished_archivals(x.tracker_projects, x.wiki_spaces, x.issue_docs, x.space_content)
 
 
+def archival_backlog_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    site = Site(spark, tables_dir)
+    x, s = site.x, site.s
+    due = backlog.due_projects(x.tracker_projects, x.audit_log, x.issue_docs, s)
+    return backlog.archival_backlog(due, site.planner_tickets, s, s.forecast_runs)
+
+
 def orphan_space_successors(spark: SparkSession, tables_dir: str) -> DataFrame:
     site = Site(spark, tables_dir)
     return spaces.space_successors(site.fully_orphaned_spaces, site.x.space_content, site.x.accounts)

@@ -43,6 +43,7 @@ class RunSettings:
     close_transition: str = "Close Issue"
     close_transition_id: str = "2"
     max_reminders: int = 3
+    forecast_runs: int = 8
     reminder_text: str = "Please, provide an update"
     closing_text: str = (
         "Due to the fact that no comments were received, the project will be archived "
