@@ -15,6 +15,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tidyhouse.llm.tokens import text_encoder
+
 LEAF_CHARACTERS = 256
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -71,11 +73,7 @@ def count_edited(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        count = lambda parts: [len(x.ids) for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        count = text_encoder(tokenizer_file).counts
         for batch in batches:
             rows = []
             for text, edits in zip(batch.column(1), batch.column(2)):
