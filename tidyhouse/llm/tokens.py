@@ -1,25 +1,23 @@
-"""Token ids of whole texts, with each distinct part encoded once.
+"""Token ids of whole texts, however long, with a byte-level vocabulary.
 
-No token of a byte-level vocabulary reaches from a visible character into the white
-space after it, so a text may be cut there. Few of the parts between such cuts are
-new, and their ids are remembered for the texts to come.
+The vocabulary's merges run in tiktoken's encoder, which gives the ids that the
+vocabulary's own file stands for in a quarter of the time. No token reaches from a
+visible character into the white space after it, so long texts are cut there.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
-
-# White space as the vocabulary's own splitting rule sees it.
-_SPACE = "\\t-\\r \x85\xa0  -     　"
-_PARTS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# White space as the vocabulary's splitting rule sees it.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CUT = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 SEGMENT_CHARACTERS = 1 << 18
-#: Characters of remembered parts after which a worker starts over.
-REMEMBERED_CHARACTERS = 1 << 21
+# How texts are split before merging: contractions, words, numbers and signs with the space before them, white space.
+_SPLIT = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
 def _segments(text: str) -> Iterator[str]:
@@ -31,35 +29,31 @@ def _segments(text: str) -> Iterator[str]:
         at = end
 
 
+def _token_bytes(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The vocabulary by bytes; its file writes printable bytes as themselves and the others as characters from 256 on."""
+    printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items()}
+
+
 class TextEncoder:
-    """Encodes texts as little-endian 32-bit token ids, equal to encoding each text in one go."""
+    """Encodes texts as little-endian 32-bit token ids; special tokens in a text are plain text."""
 
     def __init__(self, tokenizer_file: str) -> None:
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-        self._characters = 0
-
-    def _learn(self, parts: list[str]) -> None:
-        new = list(set(parts).difference(self._known))
-        if self._characters > REMEMBERED_CHARACTERS and new:
-            self._known.clear()
-            self._characters, new = 0, list(set(parts))
-        for at in range(0, len(new), 1024):
-            some = new[at : at + 1024]
-            for part, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._known[part] = np.array(found.ids, "<u4").tobytes()
-                self._characters += len(part)
+        import tiktoken
+
+        with open(tokenizer_file, encoding="utf-8") as f:
+            content = json.load(f)
+        special = {t["content"] for t in content["added_tokens"]}
+        vocabulary = {t: i for t, i in content["model"]["vocab"].items() if t not in special}
+        self._encoding = tiktoken.Encoding(
+            tokenizer_file, pat_str=_SPLIT, mergeable_ranks=_token_bytes(vocabulary), special_tokens={}
+        )
 
     def ids(self, text: str | None) -> bytes:
-        out = []
-        for segment in _segments(text or ""):
-            parts = _PARTS.findall(segment)
-            self._learn(parts)
-            out.append(b"".join(map(self._known.__getitem__, parts)))
-        return b"".join(out)
+        encode = self._encoding.encode_to_numpy
+        return b"".join(encode(s, disallowed_special=()).astype("<u4").tobytes() for s in _segments(text or ""))
 
     def counts(self, texts: list[str]) -> list[int]:
         return [len(self.ids(t)) // 4 for t in texts]
@@ -67,5 +61,5 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def text_encoder(tokenizer_file: str) -> TextEncoder:
-    """The encoder of this process, so tasks that run one after another share what it remembers."""
+    """The encoder of this process, read once for all its tasks."""
     return TextEncoder(tokenizer_file)
