@@ -15,7 +15,7 @@ from tidyhouse.llm.mixing import mix_sources
 from tidyhouse.llm.near_dedup import near_duplicates
 from tidyhouse.llm.nearest import nearest
 from tidyhouse.llm.packing import pack
-from tidyhouse.llm.quality import fit_quality, score_quality
+from tidyhouse.llm.quality import fit_quality, labelled_sample, score_quality
 from tidyhouse.llm.quality_rules import apply_rules, safe_cutoffs, text_counts
 from tidyhouse.llm.simhash import similar_prints
 from tidyhouse.llm.staging import read_table, stage
@@ -57,7 +57,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document from its text, its source and its language within the source."""
     documents = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = fit_quality(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality(labelled_sample(documents, labels), corpus=documents)
     return score_quality(documents.select("doc_id", "text", "source", "lang"), model, "source", "lang").select(
         F.col("row.doc_id").alias("doc_id"), "evidence", "quality_score"
     )

@@ -119,11 +119,13 @@ def _sample_features(batches: Iterator[pa.RecordBatch], lower: bool) -> Iterator
             at += len(texts)
 
 
-def fit(labelled: DataFrame, lower: bool = True, sample_rows: int = 3000) -> NgramModel | None:
+def fit(
+    labelled: DataFrame, lower: bool = True, sample_rows: int = 3000, corpus: DataFrame | None = None
+) -> NgramModel | None:
     """Learn to predict ``label`` (a string) from ``labelled(text, label)``; None without any row.
 
     Rows with a null text or label teach nothing. Document frequencies cover
-    all rows; the weights are fitted on about ``sample_rows`` of them, shared
+    all rows, or those of ``corpus(text)`` if given; the weights are fitted on about ``sample_rows`` of them, shared
     equally among the labels and chosen by a hash of the text.
     """
     labelled = labelled.where("text is not null and label is not null").select("text", "label")
@@ -132,7 +134,8 @@ def fit(labelled: DataFrame, lower: bool = True, sample_rows: int = 3000) -> Ngr
         return None
     kind = labelled.schema["label"].dataType.simpleString()
     found = (
-        labelled.select("text")
+        (labelled if corpus is None else corpus.where("text is not null"))
+        .select("text")
         .mapInArrow(lambda b: _document_frequencies(b, lower), "feature long, n long")
         .groupBy("feature")
         .agg(F.sum("n").alias("n"))

@@ -18,9 +18,28 @@ from tidyhouse.llm.staging import stage
 BROADCAST_SITES = 100_000
 
 
-def fit_quality(labelled: DataFrame, sample_rows: int = 3000) -> NgramModel | None:
-    """A classifier from ``labelled(text, quality)``, where quality is 1 for good text and 0 for poor."""
-    return fit(labelled.select("text", F.col("quality").cast("int").alias("label")), False, sample_rows)
+def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int = 6000) -> DataFrame:
+    """``(text, quality)`` of about ``rows`` labelled documents, as many good as poor ones.
+
+    ``labels(doc_id, quality)`` are drawn by a hash of the id before they meet the
+    documents, so no text moves but those drawn.
+    """
+    known = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality").distinct()
+    sizes = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
+    share = F.lit(0.0)
+    for quality, size in sizes.items():
+        share = F.when(F.col("quality") == quality, rows / len(sizes) / size).otherwise(share)
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return stage(texts.select("text", "quality"), "labelled-texts")
+
+
+def fit_quality(labelled: DataFrame, sample_rows: int = 3000, corpus: DataFrame | None = None) -> NgramModel | None:
+    """A classifier from ``labelled(text, quality)``, where quality is 1 for good text and 0 for poor.
+
+    ``corpus(text)`` are the documents whose frequencies weigh the features; without it, the labelled ones.
+    """
+    return fit(labelled.select("text", F.col("quality").cast("int").alias("label")), False, sample_rows, corpus)
 
 
 def _logit(p: Column) -> Column:
