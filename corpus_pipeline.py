@@ -10,7 +10,7 @@ from tidyhouse.llm.language import UNDETERMINED, fit_languages, identify_languag
 from tidyhouse.llm.mixing import mix_sources, mixed_documents
 from tidyhouse.llm.near_dedup import near_duplicates
 from tidyhouse.llm.packing import pack
-from tidyhouse.llm.quality import fit_quality, score_quality
+from tidyhouse.llm.quality import fit_quality, labelled_sample, score_quality
 from tidyhouse.llm.staging import read_table, stage
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -26,7 +26,7 @@ def identified_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are not clearly poor text."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality(labelled_sample(docs, labels), corpus=docs)
     return score_quality(docs, model, "source", "lang").where(F.col("quality_score") >= MIN_QUALITY).select("row.*")
 
 
