@@ -11,7 +11,7 @@ from tidyhouse import jobs
 from tidyhouse.sources.schemas import ALL_TABLES, EXPORT_TABLES
 
 # Jobs whose result has fixed rows even without data.
-FIXED_ROWS = {"seat_counts_from_accounts": 4, "housekeeping_overview": 11, "typed_exports_load": len(EXPORT_TABLES)}
+FIXED_ROWS = {"seat_counts_from_accounts": 4, "housekeeping_overview": 11, "archival_backlog_forecast": 16, "typed_exports_load": len(EXPORT_TABLES)}
 JOBS = sorted(
     name for name, f in vars(jobs).items()
     if inspect.isfunction(f) and f.__module__ == jobs.__name__ and not name.startswith("_")
