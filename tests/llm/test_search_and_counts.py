@@ -47,3 +47,17 @@ def test_odd_vectors_take_no_part(spark):
     found = nearest(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r.rank, r.vec_id, r.score) for r in found] == [(1, 1, 0.5), (2, 2, 0.5)]
     assert nearest(vectors.where("false"), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("n", [20, 21, 24])
+def test_small_tables_give_every_candidate(spark, n):
+    rng = np.random.default_rng(n)
+    x = [rng.normal(size=8 if i % 5 else 6).tolist() for i in range(n)]
+    vectors = spark.createDataFrame(list(enumerate(x)), "vec_id long, embedding array<double>")
+    padded = np.array([v + [0.0] * (8 - len(v)) for v in x])
+    found = nearest(vectors, F.col("vec_id") % 10 == 0).orderBy("query_id", "rank").collect()
+    wanted = []
+    for q in range(0, n, 10):
+        order = sorted((i for i in range(n) if i != q), key=lambda i: (-(padded[i] @ padded[q]), i))[:20]
+        wanted += [(q, rank, i) for rank, i in enumerate(order, 1)]
+    assert [(r.query_id, r.rank, r.vec_id) for r in found] == wanted

@@ -33,12 +33,18 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    """One row per list; shorter lists are followed by zeros."""
+    lengths = column.value_lengths().to_numpy()
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    out = np.zeros((len(column), lengths.max(initial=0)))
+    out[np.arange(out.shape[1]) < lengths[:, None]] = values
+    return out
 
 
 def pivot_orders(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Numbers of the pivots by angle from each vector, nearest first."""
-    return np.argsort(-(x @ pivots.T), axis=1, kind="stable").astype(np.int16)
+    width = min(x.shape[1], pivots.shape[1])
+    return np.argsort(-(x[:, :width] @ pivots[:, :width].T), axis=1, kind="stable").astype(np.int16)
 
 
 def _block_nearest(table: pa.Table, k: int) -> pa.Table:
@@ -62,21 +68,44 @@ def _block_nearest(table: pa.Table, k: int) -> pa.Table:
     return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
 
+def _search(index: DataFrame, queries: DataFrame, posted: int, searched: int, k: int) -> DataFrame:
+    """``(query_id, vec_id, score)`` from the ``searched`` files nearest to each query, with rows posted in ``posted`` files."""
+    posts = index.select("*", F.explode(F.slice("pivots", 1, posted)).alias("pivot"), F.lit(False).alias("is_query"))
+    asks = queries.select("*", F.explode(F.slice("pivots", 1, searched)).alias("pivot"), F.lit(True).alias("is_query"))
+    both = posts.unionByName(asks)
+    sizes = both.groupBy("pivot").agg(
+        F.ceil(F.sum((~F.col("is_query")).cast("int")) / BLOCK_ROWS).alias("row_cuts"),
+        F.ceil(F.sum(F.col("is_query").cast("int")) / BLOCK_QUERIES).alias("query_cuts"),
+    )
+    # At most PIVOTS rows. Each file is cut into blocks of rows and of queries, and every two of them meet once.
+    both = both.join(F.broadcast(sizes.where("row_cuts > 0 and query_cuts > 0")), "pivot")
+    part = lambda cuts: F.pmod(F.xxhash64("vec_id", "pivot"), cuts)
+    every = lambda cuts: F.sequence(F.lit(0).cast("long"), F.col(cuts) - 1)
+    cells = F.when(F.col("is_query"), F.transform(every("row_cuts"), lambda i: F.struct(i.alias("i"), part(F.col("query_cuts")).alias("j")))).otherwise(
+        F.transform(every("query_cuts"), lambda j: F.struct(part(F.col("row_cuts")).alias("i"), j.alias("j")))
+    )
+    blocks = both.select("vec_id", "embedding", "pivots", "is_query", "pivot", F.explode(cells).alias("cell"))
+    found = blocks.groupBy("pivot", "cell").applyInArrow(
+        lambda table: _block_nearest(table, k), "query_id long, vec_id long, score double"
+    )
+    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+
+
 def nearest(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     """The ``k`` rows with the largest inner product found for each query: ``query_id, rank, vec_id, score``.
 
     ``is_query`` is a condition on ``vec_id``; a query is compared with all rows
     but its own. Ties go to the smaller id and repeated rows count once. Vectors
-    that are null, zero or not finite take no part, nor do those whose length
-    differs from the most common one. The pivots are a sample of at most ``PIVOTS`` vectors.
+    that are null, zero or not finite take no part. Of two vectors with different
+    lengths, the shorter one counts as followed by zeros. A query whose files hold
+    fewer than ``k`` rows reads all files, so it gets fewer only if there are no more.
+    The pivots are a sample of at most ``PIVOTS`` vectors.
     """
     vectors = usable(vectors)
-    common = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if common is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    vectors = vectors.where(F.size("embedding") == common["n"])
     drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding").limit(20 * PIVOTS).collect()
-    pivots = np.unique(np.array([r["embedding"] for r in drawn], np.float64), axis=0)
+    if not drawn:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    pivots = np.unique(_matrix(pa.array([r["embedding"] for r in drawn], pa.list_(pa.float64()))), axis=0)
     pivots = np.random.default_rng(3).permutation(pivots)[:PIVOTS]
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
 
@@ -88,24 +117,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
 
     kind = vectors.schema["embedding"].dataType.simpleString()
     index = stage(vectors.mapInArrow(describe, f"vec_id long, embedding {kind}, pivots array<smallint>"), "pivot-index")
-    posts = index.select("*", F.explode(F.slice("pivots", 1, POSTED)).alias("pivot"), F.lit(False).alias("is_query"))
-    asks = index.where(is_query).select("*", F.explode(F.slice("pivots", 1, SEARCHED)).alias("pivot"), F.lit(True).alias("is_query"))
-    both = posts.unionByName(asks)
-    sizes = both.groupBy("pivot").agg(
-        F.ceil(F.sum((~F.col("is_query")).cast("int")) / BLOCK_ROWS).alias("row_cuts"),
-        F.ceil(F.sum(F.col("is_query").cast("int")) / BLOCK_QUERIES).alias("query_cuts"),
-    )
-    # At most PIVOTS rows. Each file is cut into blocks of rows and of queries, and every two of them meet once.
-    both = both.join(F.broadcast(sizes.where("row_cuts > 0 and query_cuts > 0")), "pivot")
-    part = lambda cuts: F.pmod(F.xxhash64("vec_id", "pivot"), cuts)
-    every = lambda cuts: F.sequence(F.lit(0).cast("long"), F.col(cuts) - 1)
-    cells = F.when(F.col("is_query"), F.transform(every("row_cuts"), lambda i: F.struct(i.alias("i"), part(F.col("query_cuts")).alias("j")))).otherwise(
-        F.transform(every("query_cuts"), lambda j: F.struct(part(F.col("row_cuts")).alias("i"), j.alias("j")))
-    )
-    blocks = both.select("vec_id", "embedding", "pivots", "is_query", "pivot", F.explode(cells).alias("cell"))
-    found = blocks.groupBy("pivot", "cell").applyInArrow(
-        lambda table: _block_nearest(table, k), "query_id long, vec_id long, score double"
-    )
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    queries = index.where(is_query)
+    found = stage(_search(index, queries, POSTED, SEARCHED, k), "neighbours")
+    served = found.groupBy("query_id").count().where(F.col("count") >= k)
+    short = queries.join(served, queries.vec_id == served.query_id, "left_anti")
+    found = found.join(served, "query_id", "left_semi").unionByName(_search(index, short, 1, PIVOTS, k))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
