@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyhouse.llm.graph import components
@@ -26,6 +26,8 @@ BUCKETS = 128
 BANDS = BUCKETS // 4
 MANTISSA_BITS = 10
 BLOCK_ROWS = 1000
+#: Shingles of one side of a block whose full sets are compared in memory; a longer document has a block side of its own size.
+BLOCK_SHINGLES = 1 << 20
 #: Chance that two different minima leave the same register: their exponents agree in about a third of cases.
 CHANCE_MATCH = 0.35 / 2**MANTISSA_BITS
 
@@ -39,6 +41,11 @@ def least_estimate(similarity: float) -> float:
     return similarity - 5 * np.sqrt(similarity * (1 - similarity) / BUCKETS)
 
 
+def _estimate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Similarity of each row's two sets, corrected for registers that agree by chance."""
+    return ((x == y).mean(axis=-1) - CHANCE_MATCH) / (1 - CHANCE_MATCH)
+
+
 def registers(sets: list[np.ndarray]) -> np.ndarray:
     """One row of 128 16-bit registers per non-empty sorted hash set; empty buckets borrow from filled ones."""
     lengths = np.array([len(s) for s in sets], np.int64)
@@ -111,13 +118,27 @@ def _spanning(a: np.ndarray, b: np.ndarray, order: np.ndarray) -> np.ndarray:
     return np.array(kept, np.int64)
 
 
-def _close_pairs(batches: Iterator[pa.RecordBatch], least: float, spanning: bool) -> Iterator[pa.RecordBatch]:
-    """Pairs of one block whose registers allow the similarity, from rows sorted by block.
+def _whole_blocks(batches: Iterator[pa.RecordBatch], least_rows: int) -> Iterator[pa.Table]:
+    """Tables of whole blocks from rows sorted by block, their first column."""
+    held: pa.Table | None = None
+    for batch in batches:
+        new = pa.Table.from_batches([batch])
+        held = new if held is None else pa.concat_tables([held, new])
+        block = held.column(0).to_numpy()
+        whole = int(np.searchsorted(block, block[-1])) if len(block) else 0
+        if whole >= max(1, least_rows):
+            yield held.slice(0, whole)
+            held = held.slice(whole)
+    if held is not None and len(held):
+        yield held
+
+
+def _close_pairs(batches: Iterator[pa.RecordBatch], least: float, first_band_only: bool) -> Iterator[pa.RecordBatch]:
+    """The best links that hold each block's documents of allowed similarity together, from rows sorted by block.
 
-    Columns: block, doc, size, component, side, band number, bands. Rows of one
-    side of a two-sided block are not paired with each other. With ``spanning``,
-    only the best links that hold a block together come out; otherwise all
-    links between different components, each in the first band that both share.
+    Columns: block, doc, size, component, side, band number, bands. Documents of
+    one component, or of one side of a two-sided block, are not paired with each
+    other. With ``first_band_only``, a pair counts only in the first band it shares.
     """
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
@@ -137,38 +158,68 @@ def _close_pairs(batches: Iterator[pa.RecordBatch], least: float, spanning: bool
             x, y = x[wanted], y[wanted]
             for at in range(0, len(x), 4096):
                 i, j = x[at : at + 4096], y[at : at + 4096]
-                share = (regs[i].view(np.uint16) == regs[j].view(np.uint16)).mean(axis=1)
-                estimate = (share - CHANCE_MATCH) / (1 - CHANCE_MATCH)
+                estimate = _estimate(regs[i].view(np.uint16), regs[j].view(np.uint16))
                 near = estimate >= least
-                if not spanning:
+                if first_band_only:
                     near &= (regs[i] == regs[j]).argmax(axis=1) == band[i]
                 found.append((doc[i[near]], doc[j[near]], estimate[near]))
         a, b, estimate = (np.concatenate(z) for z in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-        if spanning:
-            best = _spanning(a, b, np.argsort(-estimate, kind="stable"))
-            a, b = a[best], b[best]
+        best = _spanning(a, b, np.argsort(-estimate, kind="stable"))
+        a, b = a[best], b[best]
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    held: pa.Table | None = None
-    for batch in batches:
-        held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-        block = held.column(0).to_numpy()
-        whole = int(np.searchsorted(block, block[-1])) if len(block) else 0
-        if whole >= BLOCK_ROWS:
-            yield pairs(held.slice(0, whole))
-            held = held.slice(whole)
-    if held is not None and len(held):
-        yield pairs(held)
+    for table in _whole_blocks(batches, BLOCK_ROWS):
+        yield pairs(table)
 
 
-def _compare(rows: DataFrame, bands: DataFrame, spanning: bool) -> DataFrame:
+def _links_in_block(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of one block, confirmed on full shingle sets, that join components not joined before.
+
+    Columns: block, doc, size, component, side, bands, shingles.
+    """
+    doc, size, group, side = (table.column(i).to_numpy().copy() for i in range(1, 5))
+    regs = table.column(5).combine_chunks().flatten().to_numpy().view(np.uint16).reshape(len(doc), BUCKETS)
+    sets = table.column(6).combine_chunks()
+    bounds = np.r_[0, np.cumsum(sets.value_lengths().to_numpy())]
+    values, local = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    marked, a, b = np.zeros(len(values), bool), [], []
+    for i in range(len(doc) - 1):
+        j = np.arange(i + 1, len(doc))
+        j = j[(group[j] != group[i]) & ((side[j] < 0) | (side[j] != side[i]))]
+        j = j[100 * np.minimum(size[i], size[j]) >= MIN_SIMILARITY_PERCENT * np.maximum(size[i], size[j])]
+        j = j[_estimate(regs[i], regs[j]) >= least]
+        if not len(j):
+            continue
+        own = local[bounds[i] : bounds[i + 1]]
+        marked[own] = True
+        for k in j.tolist():
+            if group[k] != group[i]:
+                common = int(np.count_nonzero(marked[local[bounds[k] : bounds[k + 1]]]))
+                if 100 * common >= MIN_SIMILARITY_PERCENT * (size[i] + size[k] - common):
+                    a.append(doc[i])
+                    b.append(doc[k])
+                    group[group == group[k]] = group[i]
+        marked[own] = False
+    return np.array(a, np.int64), np.array(b, np.int64)
+
+
+def _linked_parts(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    for table in _whole_blocks(batches, 1):
+        block = table.column(0).to_numpy()
+        starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(block)]):
+            if end - start > 1:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, _links_in_block(table.slice(start, end - start), least))), ["a", "b"])
+
+
+def _compare(rows: DataFrame, bands: DataFrame, first_band_only: bool) -> DataFrame:
     """Candidate links ``(a, b)`` among ``rows(block, doc, size, part, side, band)``."""
     least = least_estimate(MIN_SIMILARITY_PERCENT / 100)
     full = rows.join(bands, "doc").select("block", "doc", "size", "part", "side", "band", "bands")
     return (
         full.repartition("block")
         .sortWithinPartitions("block")
-        .mapInArrow(lambda batches: _close_pairs(batches, least, spanning), "a long, b long")
+        .mapInArrow(lambda batches: _close_pairs(batches, least, first_band_only), "a long, b long")
         .distinct()
     )
 
@@ -208,6 +259,18 @@ def _within_blocks(shared: DataFrame) -> DataFrame:
     )
 
 
+def _every_two(own: str, cuts: str) -> Column:
+    """Cells ``(i, j, side)`` in which part ``own`` of ``cuts`` meets itself and every other part once."""
+    return F.transform(
+        F.sequence(F.lit(0), F.col(cuts) - 1),
+        lambda k: F.struct(
+            F.least(k, F.col(own)).alias("i"),
+            (-1 - F.greatest(k, F.col(own))).alias("j"),
+            F.when(k == F.col(own), -1).when(k < F.col(own), 1).otherwise(0).alias("side"),
+        ),
+    )
+
+
 def _across_components(shared: DataFrame, parts: DataFrame) -> DataFrame:
     """Blocks that bring together all members of a bucket from different components.
 
@@ -231,20 +294,40 @@ def _across_components(shared: DataFrame, parts: DataFrame) -> DataFrame:
     ).otherwise(
         F.transform(F.sequence(F.lit(0), F.col("main_cuts") - 1), lambda j: F.struct(F.col("own").alias("i"), j.alias("j"), F.lit(0).alias("side")))
     )
-    among_others = F.transform(
-        F.sequence(F.lit(0), F.col("cuts") - 1),
-        lambda k: F.struct(
-            F.least(k, F.col("own")).alias("i"),
-            (-1 - F.greatest(k, F.col("own"))).alias("j"),
-            F.when(k == F.col("own"), -1).when(k < F.col("own"), 1).otherwise(0).alias("side"),
-        ),
-    )
-    cells = F.when(F.col("is_main"), against_main).otherwise(F.concat(against_main, among_others))
+    cells = F.when(F.col("is_main"), against_main).otherwise(F.concat(against_main, _every_two("own", "cuts")))
     return rows.select("bucket", "band", "doc", "size", "part", F.explode(cells).alias("c")).select(
         F.xxhash64("bucket", "c.i", "c.j").alias("block"), "doc", "size", "part", F.col("c.side").alias("side"), "band"
     )
 
 
+def _links_in_clusters(candidates: DataFrame, parts: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Confirmed links between different components, from ``candidates(a, b)`` that hold clusters of similar documents together.
+
+    Each document's full set goes once to every block of its cluster, however
+    many others it resembles, and only links that join components come out.
+    """
+    least = least_estimate(MIN_SIMILARITY_PERCENT / 100)
+    clusters = components(candidates).select(F.col("node").alias("doc"), F.col("component").alias("cluster"))
+    members = (
+        clusters.join(classes.select("doc", "size", "bands"), "doc")
+        .join(parts.withColumnRenamed("node", "doc"), "doc", "left")
+        .select("doc", "cluster", "size", "bands", F.coalesce("component", "doc").alias("part"))
+    )
+    cuts = members.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("cuts"))
+    own = F.pmod(F.xxhash64("doc", "cluster"), F.col("cuts"))
+    members = members.join(cuts, "cluster").withColumn("own", own).withColumn("cell", F.explode(_every_two("own", "cuts")))
+    asked = documents.join(clusters, documents.doc_id == clusters.doc, "left_semi")
+    sets = asked.mapInArrow(_full_sets, "doc_id long, shingles array<long>").withColumnRenamed("doc_id", "doc")
+    rows = members.join(sets, "doc").select(
+        F.xxhash64("cluster", "cell.i", "cell.j").alias("block"), "doc", "size", "part", "cell.side", "bands", "shingles"
+    )
+    return (
+        rows.repartition("block")
+        .sortWithinPartitions("block")
+        .mapInArrow(lambda batches: _linked_parts(batches, least), "a long, b long")
+    )
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Per row of ``documents(doc_id, text)``: ``doc_id, n_shingles, component_id, kept``.
 
@@ -256,8 +339,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Documents with equal sets form one class before any comparison, so copies
     are never paired. Classes that share a band are compared block by block: the
-    first pass confirms the best links of each block, the second compares what
-    is still in different components, so no link between them is lost.
+    first pass confirms the best links of each block. The second gathers what is
+    still in different components into clusters of similar documents and compares
+    the full sets there, so no link between components is lost and no list of
+    all similar pairs is ever written.
 
     Null, empty and blank texts have no shingles and are linked with nothing.
     Rows that repeat a ``doc_id`` count as one document; a null id is linked
@@ -280,9 +365,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     bands = classes.select("doc", "bands")
     shared = stage(_shared_bands(classes), "shared-bands")
-    links = stage(_confirmed(_compare(_within_blocks(shared), bands, True), documents), "links")
-    rest = _compare(_across_components(shared, components(links)), bands, False)
-    parts = components(links.unionByName(_confirmed(rest, documents)))
+    links = stage(_confirmed(_compare(_within_blocks(shared), bands, False), documents), "links")
+    parts = components(links)
+    rest = _compare(_across_components(shared, parts), bands, True)
+    parts = components(links.unionByName(_links_in_clusters(rest, parts, classes, documents)))
     of_class = classes.join(parts.withColumnRenamed("node", "doc"), "doc", "left").select(
         *same, F.coalesce("component", "doc").alias("component")
     )
