@@ -18,7 +18,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyhouse.plans import archival, backlog, chat, housekeeping, issues, license_facts, licenses, lifecycle, receipts, spaces, tickets, usage
+from tidyhouse.plans import aftermath, archival, backlog, chat, housekeeping, issues, license_facts, licenses, lifecycle, receipts, spaces
+from tidyhouse.plans import status_times, tickets, usage
 from tidyhouse.session import fresh_path
 from tidyhouse.settings import RunSettings
 from tidyhouse.sources import typed
@@ -391,6 +392,11 @@ def issue_field_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return issues.issue_field_as_of(site.x.issue_docs, site.s.field_as_of_field, site.s.field_as_of_at)
 
 
+def issue_time_in_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    site = Site(spark, tables_dir)
+    return status_times.issue_time_in_status(site.x.issue_docs, site.s.as_of)
+
+
 def issue_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The kept table of current issues, with this folder's export merged into it."""
     site = Site(spark, tables_dir)
@@ -550,6 +556,20 @@ def unfinished_archivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tickets.unfinished_archivals(x.tracker_projects, x.wiki_spaces, x.issue_docs, x.space_content)
 
 
+def archived_still_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    site = Site(spark, tables_dir)
+    x, s = site.x, site.s
+    return aftermath.archived_still_in_use(
+        x.tracker_projects, x.issue_docs, x.wiki_spaces, x.space_content, s.as_of, s.project_idle_days, s.space_idle_days
+    )
+
+
+def archival_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    site = Site(spark, tables_dir)
+    x = site.x
+    return aftermath.archival_run_outcomes(site.applied_actions, x.tracker_projects, x.issue_docs, x.wiki_spaces, x.space_content)
+
+
 def archival_backlog_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     site = Site(spark, tables_dir)
     x, s = site.x, site.s
