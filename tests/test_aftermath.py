@@ -1,7 +1,30 @@
 """Outcomes of earlier runs and times in status on small made-up tables."""
 
+from tests.rows import diff
 from tests.tables import AS_OF, UTC, ago, issue, table
-from tidyhouse.plans import aftermath, status_times
+from tidyhouse import jobs
+from tidyhouse.plans import aftermath, status_times, tickets
+from tidyhouse.plans.reference_sql import reference_sql
+
+ANSWERED_TICKETS = """
+WITH matches AS ({archive_ticket_matches}), stale AS ({stale_project_archival_actions}),
+empty_ones AS ({empty_project_archival_actions}), ladder AS ({stale_space_reminder_ladder}),
+latest AS (SELECT * FROM issue_docs QUALIFY row_number() OVER (PARTITION BY issue_id ORDER BY exported_at DESC) = 1),
+comments AS (
+  SELECT kind, entity_id, ticket_key, i, comments[i + 1] AS c
+  FROM (SELECT m.*, comments, unnest(range(len(comments))) AS i FROM matches m JOIN latest ON key = ticket_key)
+), answers AS (
+  SELECT * FROM comments WHERE c.author IS DISTINCT FROM 'svc.housekeeper' AND regexp_matches(c.body, '\\S')
+    AND NOT starts_with(c.body, 'Please, provide an update')
+), archiving AS (
+  SELECT 'project' AS kind, project_id AS entity_id FROM tracker_projects
+  WHERE pkey IN (SELECT target FROM stale WHERE action = 'archive_project' UNION ALL SELECT target FROM empty_ones WHERE action = 'archive_project')
+  UNION ALL SELECT 'space', space_id FROM ladder WHERE action = 'archive_space'
+)
+SELECT kind, entity_id, ticket_key, count(*), last(c.author ORDER BY c.created NULLS FIRST, i), last(c.body ORDER BY c.created NULLS FIRST, i),
+  max(c.created), (kind, entity_id) IN (SELECT (kind, entity_id) FROM archiving)
+FROM answers GROUP BY kind, entity_id, ticket_key
+"""
 
 
 def test_archived_places_count_changes_since_the_cutoff(spark):
@@ -42,3 +65,25 @@ def test_times_in_status_add_up_to_the_issues_age(spark):
     day = 86400.0
     rows = {(r.issue_id, r.status): (r.periods, r.seconds / day) for r in status_times.issue_time_in_status(docs, AS_OF).collect()}
     assert rows == {(1, "Open"): (2, 7.0), (1, "Doing"): (1, 3.0), (2, "Open"): (1, 10.0), (3, None): (1, 0.0), (3, "Open"): (1, 0.0), (3, "Done"): (1, 10.0)}
+
+
+def test_answered_tickets_equal_sql(spark, sf001, duck001):
+    names = ["archive_ticket_matches", "stale_project_archival_actions", "empty_project_archival_actions", "stale_space_reminder_ladder"]
+    want = duck001.execute(ANSWERED_TICKETS.format(**{n: reference_sql(n) + "\n" for n in names})).fetchall()
+    assert want and diff(jobs.answered_archive_tickets(spark, sf001).collect(), want) == ([], [])
+
+
+def test_newest_answer_counts_and_reminders_do_not(spark):
+    said = lambda author, body, days: {"comment_id": 1, "author": author, "body": body, "created": days and ago(days)}
+    projects = table(spark, "tracker_projects", [{"project_id": i, "pkey": f"K{i}", "pname": f"N{i}"} for i in (1, 2)])
+    docs = table(spark, "issue_docs", [
+        issue(1, 9, key="T-1", summary="n1 project archive", comments=[
+            said("ann", "Keep it", 3), said("bo", "Archive it", 3), said(None, "Undated", None), said("svc.housekeeper", "Note", 1), said("cy", " ", 1), said("cy", None, 1),
+        ]),
+        issue(2, 9, key="T-2", summary="N2 Project Archive", comments=[said("ann", "Please, provide an update [~x]", 1)]),
+    ])
+    planned = spark.createDataFrame([("project", "K1", "T-1", "archive_project")], "kind string, target string, ticket_key string, action string")
+    rows = aftermath.answered_archive_tickets(
+        projects, table(spark, "wiki_spaces", []), tickets.planner_tickets(docs), planned, "svc.housekeeper", "Please, provide an update"
+    ).collect()
+    assert [(r.entity_id, r.ticket_key, r.answers, r.last_author, r.last_answer, r.due) for r in rows] == [(1, "T-1", 3, "bo", "Archive it", True)]

@@ -570,6 +570,16 @@ def archival_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aftermath.archival_run_outcomes(site.applied_actions, x.tracker_projects, x.issue_docs, x.wiki_spaces, x.space_content)
 
 
+def answered_archive_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    site = Site(spark, tables_dir)
+    ladder = archival.space_reminder_ladder(site.stale_spaces, site.planner_tickets, site.s)
+    step = lambda df, kind: df.select(F.lit(kind).alias("kind"), "target", "ticket_key", "action")
+    planned = step(site.stale_project_actions.unionByName(site.empty_project_actions), "project").unionByName(step(ladder, "space"))
+    return aftermath.answered_archive_tickets(
+        site.x.tracker_projects, site.x.wiki_spaces, site.planner_tickets, planned, site.s.reminder_account, site.s.reminder_text
+    )
+
+
 def archival_backlog_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     site = Site(spark, tables_dir)
     x, s = site.x, site.s

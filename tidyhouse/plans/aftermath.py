@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyhouse.functions.text import squash_space
 from tidyhouse.operators.activity import cutoff, is_archived_project, last_activity
 from tidyhouse.operators.versions import latest_versions
-from tidyhouse.plans.tickets import is_open
+from tidyhouse.plans.tickets import archive_candidates, first_matches, is_open
 from tidyhouse.vocabulary import ARCHIVED_STATUS
 
 PROJECT_PIPELINES = ("stale_projects", "empty_projects")
@@ -89,3 +90,40 @@ def archival_run_outcomes(
     return judged.groupBy("run_id", "pipeline").agg(
         F.count(F.lit(1)).alias("tickets"), *[F.count(F.when(F.col("outcome") == o, 1)).alias(o) for o in OUTCOMES]
     )
+
+
+def answered_archive_tickets(
+    projects: DataFrame, spaces: DataFrame, tickets: DataFrame, planned: DataFrame, reminder_account: str, reminder: str
+) -> DataFrame:
+    """Projects and spaces whose open archive ticket somebody answered, with the newest answer.
+
+    An answer is a comment with text that ``reminder_account`` didn't write and that isn't
+    a reminder itself. ``tickets`` comes from ``tickets.planner_tickets``; ``planned(kind,
+    target, ticket_key, action)`` are this run's steps, and ``due`` tells whether they
+    archive the place although it was answered.
+    """
+    names = projects.select(F.lit("project").alias("kind"), F.col("project_id").alias("entity_id"), F.col("pkey").alias("target"))
+    names = names.unionByName(spaces.select(F.lit("space").alias("kind"), F.col("space_id").alias("entity_id"), F.col("spacekey").alias("target")))
+    listed = F.transform(
+        "comments", lambda c, i: F.struct(c["created"].alias("created"), i.alias("i"), c["author"].alias("author"), c["body"].alias("body"))
+    )
+    is_answer = lambda c: (
+        ~c["author"].eqNullSafe(F.lit(reminder_account)) & (squash_space(c["body"]) != "") & ~c["body"].startswith(reminder)
+    )
+    answered = (
+        first_matches(archive_candidates(projects, spaces), tickets, ["kind", "entity_id"], ("comments",))
+        .select("kind", "entity_id", "ticket_key", F.filter(listed, is_answer).alias("answers"))
+        .where(F.size("answers") > 0)
+    )
+    archiving = planned.where(F.col("action").isin("archive_project", "archive_space"))
+    archiving = archiving.select("kind", "target", "ticket_key").distinct().withColumn("due", F.lit(True))
+    newest = F.array_max("answers")
+    return (
+        answered.join(names, ["kind", "entity_id"])
+        .join(archiving, ["kind", "target", "ticket_key"], "left")
+        .select(
+            "kind", "entity_id", "ticket_key", F.size("answers").cast("bigint").alias("answers"),
+            newest["author"].alias("last_author"), newest["body"].alias("last_answer"), newest["created"].alias("answered_at"),
+            F.coalesce("due", F.lit(False)).alias("due"),
+        )
+    )

@@ -45,6 +45,8 @@ class RunSettings:
     max_reminders: int = 3
     forecast_runs: int = 8
     reminder_text: str = "Please, provide an update"
+    # The account that posts the reminders.
+    reminder_account: str = "svc.housekeeper"
     closing_text: str = (
         "Due to the fact that no comments were received, the project will be archived "
         "and the task will be closed."
