@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tidyhouse.llm import simhash
+from tidyhouse.llm import manifest, simhash
 from tidyhouse.llm.fill_middle import MARKERS, UnitIndex, fill_in_middle, original_text
 from tidyhouse.llm.manifest import folded, inclusion_proofs, path_digest, record_digest
 from tidyhouse.llm.simhash import fingerprint, similar_prints
@@ -91,6 +91,21 @@ def test_proofs_equal_a_plain_tree(texts):
     assert inclusion_proofs(texts.where("false").drop("text"), F.col("digest"), "source", "doc_id").count() == 0
 
 
+def test_paths_are_never_broadcast(texts, monkeypatch, capsys):
+    """Paths compress so well that a few megabytes of them can fill the memory of the driver that gathers a broadcast."""
+    stage = manifest.stage
+
+    def shown(df, name):
+        if name == "starts":
+            df.explain()
+        return stage(df, name)
+
+    monkeypatch.setattr(manifest, "stage", shown)
+    inclusion_proofs(texts.drop("text"), F.col("digest"), "source", "doc_id").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") >= 4 and "Broadcast" not in plan
+
+
 def test_altered_leaf_does_not_fold_to_the_root(texts):
     leaves = texts.select("doc_id", "source", record_digest(F.col("text")).alias("leaf"))
     proofs = inclusion_proofs(leaves, F.col("leaf"), "source", "doc_id")
