op3_toxicity: store the training sample once

Symptom: training shuffled about as many bytes as the documents hold, because the labelled texts were joined and freed of copies again for every step.
Evidence: on 0.51 GB the query wrote 505 MB of shuffle data and read 1,691,006 rows; its plans held four sort-merge joins of documents with labels, one to count them and three for the same sample.
Fix: the sample, about 20,000 different texts at any input size, is written as a table that the word list and the regression read.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 362 -> 382 s, shuffle 0.15 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.88 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 40 -> 40 MB; at 6 GB of input CPU 1845 -> 2094 s, shuffle 0.16 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 30.26 -> 18.21 GB, longest task 36 -> 49 s, peak JVM execution memory of a task 72 -> 62 MB; with hot keys, at 0.6 GB of input CPU 242 -> 214 s, shuffle 0.06 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.56 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 68 -> 39 MB.

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyhouse.llm.staging import stage
 from tidyhouse.llm.text_arrays import lower_code_points, text_slices
 
 QUOTES = np.array([ord(c) for c in "\"“”„«»"], np.uint32)
@@ -166,7 +167,8 @@ def fit_toxicity(labelled: DataFrame, lexicon_size: int = 100, sample_rows: int
     labelled = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, sample_rows / max(1, labelled.count()))
     # A text drawn comes with all its copies, of which one is enough.
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).distinct()
+    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).distinct()
+    sample = stage(drawn, "toxicity-sample")  # read by every step below
     lexicon = learn_lexicon(sample, lexicon_size)
     model = ToxicityModel(LexiconAutomaton([t for t, _ in lexicon]), np.array([o for _, o in lexicon]), np.zeros(5), -3.0)
     if not lexicon:
