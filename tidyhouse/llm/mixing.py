@@ -141,7 +141,8 @@ def mix_sources(
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     turn = F.xxhash64(F.lit(seed), *documents.columns).alias("turn")
-    sized = documents.select("source", size, turn).withColumn("_null", F.col("source").isNull())
+    # The global order takes its rows twice, first for a sample, so the words are counted before.
+    sized = stage(documents.select("source", size, turn), "word-counts").withColumn("_null", F.col("source").isNull())
     placed = stage(with_ordinal(sized, ["_null", "source", "turn"], total_of="size").drop("_null", "ordinal"), "placed")
     sizes = stage(placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("total_before").alias("first")), "sources")
     targets = stage(source_targets(sizes, list(weights), share, most), "targets")
