op1_source_mix: count words without listing them

Symptom: counting words still took nearly all of the query's CPU time.
Evidence: on 0.51 GB, the two stages that count took 25 and 30 seconds of JVM CPU; regexp_count builds a list of all words of a text to take its length.
Fix: a replacement turns every word into one character, and the length of the result is the count; words are still parted by ASCII white space only.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 311 -> 272 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.23 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1322 -> 903 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 18.30 -> 12.32 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 251 -> 270 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.38 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidyhouse.llm.staging import stage
 from tidyhouse.operators.ordinal import with_ordinal
 
-WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\x0b\f\r"
 #: Sources up to this number are sent to every executor; more are joined by shuffling.
 BROADCAST_SOURCES = 10_000
 
@@ -119,6 +119,15 @@ def _shards(place: Column, block_words: int, most: int) -> Column:
     return F.transform(taken, lambda at: F.size(F.filter("ends", lambda end: end <= F.floor(at / block_words))))
 
 
+def word_count(text: str) -> Column:
+    """The number of words in column ``text``, parted by ASCII white space.
+
+    Every word becomes a dot: ``regexp_count`` takes longer, because it first lists all words.
+    """
+    dots = F.ltrim(F.regexp_replace(text, r"\S+\s*", "."), F.lit(WHITE_SPACE))
+    return F.coalesce(F.length(dots), F.lit(0)).cast("long")
+
+
 def mix_sources(
     documents: DataFrame,
     weights: list[float] = (3.0, 1.0, 2.0),
@@ -139,7 +148,7 @@ def mix_sources(
     Only sizes and hashes are ordered. A source's plan names the hashes at which
     its next shard begins, and each document finds its shards there by its own hash.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+    size = word_count("text").alias("size")
     turn = F.xxhash64(F.lit(seed), *documents.columns).alias("turn")
     # The global order takes its rows twice, first for a sample, so the words are counted before.
     sized = stage(documents.select("source", size, turn), "word-counts").withColumn("_null", F.col("source").isNull())
